@@ -24,7 +24,7 @@ _SNAPSHOT_SHAPE = r"\A(\d{4})-(\d{2})-(\d{2}) ([01]\d|2[0-3]):([0-5]\d):([0-5]\d
 _INTEGER_SHAPE = r"\A[+-]?[0-9]+\z"
 
 # Characters a Java-style trim removes from both ends: U+0000 to U+0020.
-_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 
 def _col(c: ColumnOrName) -> Column:

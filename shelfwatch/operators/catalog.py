@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions import couple_rating_nulls
 from shelfwatch.operators.keys import dense_rank_ids, lowest_id_per_key, max_id
+from shelfwatch.operators.normalize import LISTINGS_CTE_SQL
 from shelfwatch.schemas import LISTING_COLUMNS
 
 # Order of the row a new SKU keeps: smallest first, NULLs lowest.
@@ -240,3 +241,112 @@ def catalog_view(brand: DataFrame, sku: DataFrame, prices: DataFrame, ratings: D
                           F.coalesce("_n", F.lit(0)).cast("bigint"))
             # sku_id and SKU_ID differ only in case, so name them by position.
             .toDF(*CATALOG_VIEW_COLUMNS))
+
+
+# ------------------------------------------------------------ DuckDB oracles
+#
+# The loads of one batch (all valid listings of ``raw_listings``) stated in
+# SQL over the stored tables; tests compare the Spark loads with them.
+
+NEW_BRAND_LISTINGS_SQL = f"""{LISTINGS_CTE_SQL}
+SELECT l.* FROM listings l WHERE NOT EXISTS (SELECT 1 FROM brand_catalog b WHERE b.Brand = l.Brand)
+"""
+
+NEW_SKU_LISTINGS_SQL = f"""{LISTINGS_CTE_SQL}
+SELECT l.* FROM listings l WHERE NOT EXISTS (SELECT 1 FROM sku_catalog s WHERE s.SKU_ID = l.SKU_ID)
+"""
+
+PRICE_ACTIONS_SQL = f"""{LISTINGS_CTE_SQL}
+SELECT l.*, CASE WHEN EXISTS (SELECT 1 FROM sku_prices p WHERE p.SKU_ID = l.SKU_ID)
+                 THEN 'update' ELSE 'insert' END AS action
+FROM listings l
+"""
+
+RATING_ACTIONS_SQL = f"""{LISTINGS_CTE_SQL}
+SELECT l.*, CASE WHEN EXISTS (SELECT 1 FROM sku_ratings r WHERE r.SKU_ID = l.SKU_ID)
+                 THEN 'update' ELSE 'insert' END AS action
+FROM listings l
+"""
+
+_BRANDS_AFTER_CTE = """brands_after AS (
+  SELECT id, Brand FROM brand_catalog
+  UNION ALL
+  SELECT (SELECT coalesce(max(id), 0) FROM brand_catalog)
+           + row_number() OVER (ORDER BY first_created, Brand) AS id, Brand
+  FROM (SELECT Brand, min(Created) AS first_created FROM listings l
+        WHERE NOT EXISTS (SELECT 1 FROM brand_catalog b WHERE b.Brand = l.Brand)
+        GROUP BY Brand) nb)"""
+
+_SKUS_AFTER_CTE = """skus_after AS (
+  SELECT id, fk_brand_id, SKU_ID, KeyWord, Product, url, img_url, BaseSize, source, Created
+  FROM sku_catalog
+  UNION ALL
+  SELECT (SELECT coalesce(max(id), 0) FROM sku_catalog)
+           + row_number() OVER (ORDER BY f.Created, f.SKU_ID) AS id,
+         (SELECT min(b.id) FROM brands_after b WHERE b.Brand = f.Brand) AS fk_brand_id,
+         f.SKU_ID, f.KeyWord, f.Product, f.url, f.img_url, f.BaseSize, f.source, f.Created
+  FROM (SELECT * FROM (
+          SELECT l.*, row_number() OVER (PARTITION BY SKU_ID ORDER BY Created, KeyWord, Brand,
+                   Product, url, img_url, BaseSize NULLS FIRST, source) AS rn
+          FROM listings l
+          WHERE NOT EXISTS (SELECT 1 FROM sku_catalog s WHERE s.SKU_ID = l.SKU_ID)) x
+        WHERE rn = 1) f)"""
+
+_WINNERS_CTE = """winners AS (
+  SELECT SKU_ID, Price, Ratings, Stars, Created, first_created FROM (
+    SELECT l.*, min(Created) OVER (PARTITION BY SKU_ID) AS first_created,
+           row_number() OVER (PARTITION BY SKU_ID ORDER BY Created DESC, Price DESC,
+                              Ratings DESC NULLS LAST, Stars DESC NULLS LAST) AS rn
+    FROM listings l) x
+  WHERE rn = 1)"""
+
+BRANDS_AFTER_LOAD_SQL = f"{LISTINGS_CTE_SQL}, {_BRANDS_AFTER_CTE} SELECT * FROM brands_after"
+
+SKUS_AFTER_LOAD_SQL = f"{LISTINGS_CTE_SQL}, {_BRANDS_AFTER_CTE}, {_SKUS_AFTER_CTE} SELECT * FROM skus_after"
+
+PRICES_AFTER_LOAD_SQL = f"""{LISTINGS_CTE_SQL}, {_BRANDS_AFTER_CTE}, {_SKUS_AFTER_CTE}, {_WINNERS_CTE}
+SELECT p.id, p.SKU_ID,
+       CASE WHEN w.SKU_ID IS NOT NULL AND w.Created >= p.updated THEN w.Price ELSE p.Price END AS Price,
+       p.created,
+       CASE WHEN w.SKU_ID IS NOT NULL AND w.Created >= p.updated THEN w.Created ELSE p.updated END AS updated,
+       p.fk_sku_id
+FROM sku_prices p LEFT JOIN winners w ON w.SKU_ID = p.SKU_ID
+UNION ALL
+SELECT (SELECT coalesce(max(id), 0) FROM sku_prices)
+         + row_number() OVER (ORDER BY w.first_created, w.SKU_ID) AS id,
+       w.SKU_ID, w.Price, w.first_created AS created, w.Created AS updated,
+       (SELECT min(s.id) FROM skus_after s WHERE s.SKU_ID = w.SKU_ID) AS fk_sku_id
+FROM winners w WHERE NOT EXISTS (SELECT 1 FROM sku_prices p WHERE p.SKU_ID = w.SKU_ID)
+"""
+
+RATINGS_AFTER_LOAD_SQL = f"""{LISTINGS_CTE_SQL}, {_BRANDS_AFTER_CTE}, {_SKUS_AFTER_CTE}, {_WINNERS_CTE}
+SELECT r.id, r.SKU_ID,
+       CASE WHEN w.SKU_ID IS NOT NULL AND w.Created >= r.updated THEN w.Ratings ELSE r.Ratings END AS Ratings,
+       CASE WHEN w.SKU_ID IS NOT NULL AND w.Created >= r.updated
+            THEN CASE WHEN w.Ratings IS NOT NULL THEN w.Stars END ELSE r.Stars END AS Stars,
+       r.created,
+       CASE WHEN w.SKU_ID IS NOT NULL AND w.Created >= r.updated THEN w.Created ELSE r.updated END AS updated,
+       r.fk_sku_id
+FROM sku_ratings r LEFT JOIN winners w ON w.SKU_ID = r.SKU_ID
+UNION ALL
+SELECT (SELECT coalesce(max(id), 0) FROM sku_ratings)
+         + row_number() OVER (ORDER BY w.first_created, w.SKU_ID) AS id,
+       w.SKU_ID, w.Ratings, CASE WHEN w.Ratings IS NOT NULL THEN w.Stars END AS Stars,
+       w.first_created AS created, w.Created AS updated,
+       (SELECT min(s.id) FROM skus_after s WHERE s.SKU_ID = w.SKU_ID) AS fk_sku_id
+FROM winners w WHERE NOT EXISTS (SELECT 1 FROM sku_ratings r WHERE r.SKU_ID = w.SKU_ID)
+"""
+
+HISTORY_AFTER_LOAD_SQL = f"""{LISTINGS_CTE_SQL}, {_BRANDS_AFTER_CTE}, {_SKUS_AFTER_CTE}
+SELECT id, SKU_ID, fk_sku_id, historical_price, historical_ratings, historical_stars, created
+FROM sku_history
+UNION ALL
+SELECT (SELECT coalesce(max(id), 0) FROM sku_history)
+         + row_number() OVER (ORDER BY created, SKU_ID, fk_sku_id, historical_price,
+                              historical_ratings NULLS FIRST, historical_stars NULLS FIRST) AS id,
+       SKU_ID, fk_sku_id, historical_price, historical_ratings, historical_stars, created
+FROM (SELECT l.SKU_ID, (SELECT min(s.id) FROM skus_after s WHERE s.SKU_ID = l.SKU_ID) AS fk_sku_id,
+             l.Price AS historical_price, l.Ratings AS historical_ratings,
+             l.Stars AS historical_stars, l.Created AS created
+      FROM listings l) n
+"""

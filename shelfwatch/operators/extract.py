@@ -175,3 +175,11 @@ def dedupe_page_captures(pages: DataFrame) -> DataFrame:
     return (keyed.join(kept, keys)
             .select("page_id", "kept_page_id",
                     (F.col("page_id") != F.col("kept_page_id")).alias("duplicate")))
+
+
+# DuckDB oracle for capture deduplication over the table ``result_pages``.
+PAGE_CAPTURES_SQL = """
+SELECT page_id, kept_page_id, page_id <> kept_page_id AS duplicate
+FROM (SELECT page_id, min(page_id) OVER (PARTITION BY KeyWord, brand_index, fetched_at, html) AS kept_page_id
+      FROM result_pages) x
+"""

@@ -123,3 +123,95 @@ def distinct_insert_rows(listings: DataFrame) -> DataFrame:
     """Exact repeats removed from the rows prepared for inserts; NULL equals
     NULL.  A SKU may remain more than once when its values differ."""
     return listings.select(*INSERT_ROW_COLUMNS).distinct()
+
+
+# ------------------------------------------------------------ DuckDB oracles
+#
+# The same rules stated in SQL over the table ``raw_listings``; tests compare
+# the Spark jobs with them.
+
+# Raw records with typed values and the first failed rule (NULL when valid).
+TYPED_RECORDS_SQL = r"""
+SELECT r.batch_id, r.KeyWord, r.SKU_ID, r.Brand, r.Product,
+       TRY_CAST(NULLIF(regexp_replace(r.Price, '[^0-9]', '', 'g'), '') AS INTEGER) AS Price,
+       CASE WHEN regexp_full_match(r.r_trim, '[+-]?[0-9]+') THEN TRY_CAST(r.r_trim AS INTEGER) END AS Ratings,
+       r.Stars,
+       strftime(r.c_ts, '%Y_%m') AS YearMonth,
+       r.c_ts AS Created, r.url, r.img_url, r.BaseSize, r.source,
+       r.Price AS raw_price, r.Ratings AS raw_ratings, r."Create" AS raw_create,
+       CASE WHEN r.KeyWord IS NULL THEN 'null:KeyWord'
+            WHEN r.SKU_ID IS NULL THEN 'null:SKU_ID'
+            WHEN r.Brand IS NULL THEN 'null:Brand'
+            WHEN r.Product IS NULL THEN 'null:Product'
+            WHEN r.url IS NULL THEN 'null:url'
+            WHEN r.img_url IS NULL THEN 'null:img_url'
+            WHEN r.source IS NULL THEN 'null:source'
+            WHEN TRY_CAST(NULLIF(regexp_replace(r.Price, '[^0-9]', '', 'g'), '') AS INTEGER) IS NULL THEN 'price'
+            WHEN r.Ratings IS NOT NULL AND NOT coalesce(regexp_full_match(r.r_trim, '[+-]?[0-9]+')
+                 AND TRY_CAST(r.r_trim AS INTEGER) IS NOT NULL, false) THEN 'ratings'
+            WHEN r.c_ts IS NULL THEN 'create'
+       END AS reason
+FROM (
+  SELECT *,
+         regexp_replace(Ratings, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS r_trim,
+         CASE WHEN regexp_full_match("Create", '\d{4}-\d{2}-\d{2} ([01]\d|2[0-3]):[0-5]\d:[0-5]\d')
+              THEN try_strptime("Create", '%Y-%m-%d %H:%M:%S') END AS c_ts
+  FROM raw_listings
+) r
+"""
+
+_LISTING_SELECT = ("KeyWord, SKU_ID, Brand, Product, Price, Ratings, Stars, YearMonth, Created, "
+                   "url, img_url, BaseSize, source")
+
+# The valid typed listings (13 columns), as a CTE prefix named ``listings``.
+LISTINGS_CTE_SQL = (f"WITH typed AS ({TYPED_RECORDS_SQL}), "
+                    f"listings AS (SELECT {_LISTING_SELECT} FROM typed WHERE reason IS NULL)")
+
+NORMALIZED_LISTINGS_SQL = f"{LISTINGS_CTE_SQL} SELECT * FROM listings"
+
+REJECTED_RECORDS_SQL = f"""
+WITH typed AS ({TYPED_RECORDS_SQL})
+SELECT batch_id, KeyWord, Brand, SKU_ID, Product, raw_price AS Price, raw_ratings AS Ratings, Stars,
+       raw_create AS "Create", url, img_url, BaseSize, source, reason
+FROM typed WHERE reason IS NOT NULL
+"""
+
+REJECT_COUNTS_SQL = f"""
+WITH typed AS ({TYPED_RECORDS_SQL})
+SELECT batch_id, reason, count(*) AS rejected FROM typed WHERE reason IS NOT NULL GROUP BY 1, 2
+"""
+
+PRICE_DIGITS_SQL = """
+SELECT Price AS raw, TRY_CAST(NULLIF(regexp_replace(Price, '[^0-9]', '', 'g'), '') AS INTEGER) AS price
+FROM raw_listings
+"""
+
+REVIEW_COUNTS_SQL = r"""
+SELECT raw, ratings, raw IS NOT NULL AND ratings IS NULL AS rejected
+FROM (SELECT Ratings AS raw,
+             CASE WHEN regexp_full_match(t, '[+-]?[0-9]+') THEN TRY_CAST(t AS INTEGER) END AS ratings
+      FROM (SELECT Ratings, regexp_replace(Ratings, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS t
+            FROM raw_listings))
+"""
+
+SNAPSHOT_TIMES_SQL = r"""
+SELECT "Create" AS raw,
+       CASE WHEN regexp_full_match("Create", '\d{4}-\d{2}-\d{2} ([01]\d|2[0-3]):[0-5]\d:[0-5]\d')
+            THEN try_strptime("Create", '%Y-%m-%d %H:%M:%S') END AS created
+FROM raw_listings
+"""
+
+YEAR_MONTHS_SQL = f"{LISTINGS_CTE_SQL} SELECT Created, YearMonth FROM listings"
+
+SNAPSHOT_COUNTS_SQL = f"{LISTINGS_CTE_SQL} SELECT KeyWord, Created, count(*) AS listings FROM listings GROUP BY 1, 2"
+
+DISTINCT_BRANDS_SQL = f"{LISTINGS_CTE_SQL} SELECT DISTINCT Brand FROM listings"
+
+DISTINCT_INSERT_ROWS_SQL = f"""{LISTINGS_CTE_SQL}
+SELECT DISTINCT SKU_ID, KeyWord, Brand, Product, Price, Ratings, Stars, Created, url, img_url, BaseSize, source
+FROM listings
+"""
+
+CAPTURE_TIMES_SQL = """
+SELECT page_id, fetched_at, strftime(fetched_at, '%Y-%m-%d %H:%M:%S') AS "create" FROM result_pages
+"""

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.functions import price_range_label, revenue_index, revenue_proportion
+from shelfwatch.operators.normalize import LISTINGS_CTE_SQL
 from shelfwatch.schemas import LISTING_COLUMNS
 
 # Tie-break after Price for quartiles: SKU_ID, then the remaining columns.
@@ -191,3 +192,97 @@ def approx_distinct_skus(listings: DataFrame, rsd: float = 0.01) -> DataFrame:
     HyperLogLog++ sketch of relative standard deviation ``rsd``."""
     return listings.groupBy("KeyWord", "YearMonth").agg(
         F.approx_count_distinct("SKU_ID", rsd).alias("skus"))
+
+
+# ------------------------------------------------------------ DuckDB oracles
+#
+# The reports stated in SQL over the stored tables and ``raw_listings``.
+
+_FACTS_CTE = """facts AS (
+  SELECT s.KeyWord, s.SKU_ID, s.Product, r.Ratings, p.Price
+  FROM sku_catalog s JOIN sku_ratings r ON r.fk_sku_id = s.id JOIN sku_prices p ON p.fk_sku_id = s.id)"""
+
+_DEDUPED_CTE = """deduped AS (
+  SELECT KeyWord, SKU_ID, Product, Ratings, Price FROM (
+    SELECT KeyWord, SKU_ID, Product, coalesce(Ratings, 0) AS Ratings, Price,
+           row_number() OVER (PARTITION BY SKU_ID, Price
+                              ORDER BY coalesce(Ratings, 0) DESC, KeyWord, Product) AS rn
+    FROM facts) x
+  WHERE rn = 1)"""
+
+SKU_FACTS_SQL = f"WITH {_FACTS_CTE} SELECT * FROM facts"
+
+DEDUPED_FACTS_SQL = f"WITH {_FACTS_CTE}, {_DEDUPED_CTE} SELECT * FROM deduped"
+
+# Report time: the latest update of the stored current tables.
+_RUN_TS = ("(SELECT greatest((SELECT max(updated) FROM sku_prices), "
+           "(SELECT max(updated) FROM sku_ratings)))")
+
+MARKET_SHARE_SQL = f"""WITH {_FACTS_CTE}, {_DEDUPED_CTE},
+idx AS (SELECT *, CAST(Ratings AS BIGINT) * Price AS RevenueIndex FROM deduped),
+tot AS (SELECT KeyWord, CAST(sum(RevenueIndex) AS BIGINT) AS TotalRevenue FROM idx GROUP BY KeyWord)
+SELECT i.KeyWord, i.SKU_ID, i.Product, i.Ratings, i.Price, i.RevenueIndex, t.TotalRevenue,
+       CAST(i.RevenueIndex AS DOUBLE) / NULLIF(t.TotalRevenue, 0) * 100 AS Proportion,
+       {_RUN_TS} AS Created
+FROM idx i JOIN tot t ON t.KeyWord = i.KeyWord
+"""
+
+KEYWORD_REVENUE_SQL = f"""WITH {_FACTS_CTE}, {_DEDUPED_CTE}
+SELECT KeyWord, count(*) AS skus, CAST(sum(CAST(Ratings AS BIGINT) * Price) AS BIGINT) AS TotalRevenue
+FROM deduped GROUP BY KeyWord
+"""
+
+BRAND_SHARE_SQL = f"""WITH {_FACTS_CTE}, {_DEDUPED_CTE},
+sb AS (SELECT SKU_ID, arg_min(fk_brand_id, id) AS fk_brand_id FROM sku_catalog GROUP BY SKU_ID),
+pb AS (SELECT d.KeyWord, b.Brand, count(*) AS skus,
+              CAST(sum(CAST(d.Ratings AS BIGINT) * d.Price) AS BIGINT) AS revenue
+       FROM deduped d LEFT JOIN sb ON sb.SKU_ID = d.SKU_ID LEFT JOIN brand_catalog b ON b.id = sb.fk_brand_id
+       GROUP BY d.KeyWord, b.Brand),
+tot AS (SELECT KeyWord, sum(revenue) AS total FROM pb GROUP BY KeyWord)
+SELECT pb.KeyWord, pb.Brand, pb.skus, pb.revenue,
+       CAST(pb.revenue AS DOUBLE) / NULLIF(CAST(tot.total AS BIGINT), 0) * 100 AS share
+FROM pb JOIN tot ON tot.KeyWord = pb.KeyWord
+"""
+
+_TILE_ORDER_SQL = ("Price, SKU_ID, KeyWord, Brand, Product, Ratings NULLS FIRST, Stars NULLS FIRST, "
+                   "YearMonth, Created, url, img_url, BaseSize NULLS FIRST, source")
+
+PRICE_QUARTILES_SQL = f"""{LISTINGS_CTE_SQL}
+SELECT SKU_ID, Product, Created, Price,
+       ntile(4) OVER (PARTITION BY Product, Created ORDER BY {_TILE_ORDER_SQL}) AS "Partition"
+FROM listings
+"""
+
+PRICE_BANDS_SQL = f"""{LISTINGS_CTE_SQL},
+t AS (SELECT *, ntile(4) OVER (PARTITION BY Product, Created ORDER BY {_TILE_ORDER_SQL}) AS "Partition"
+      FROM listings),
+s AS (SELECT "Partition", CAST(min(Price) AS VARCHAR) || ' - ' || CAST(max(Price) AS VARCHAR) AS PriceRange,
+             count(*) AS n, sum(Price) AS total FROM t GROUP BY "Partition"),
+a AS (SELECT PriceRange, CAST(sum(total) AS DOUBLE) / sum(n) AS avg_price FROM s GROUP BY PriceRange)
+SELECT t.*, s.PriceRange, s.n AS TotalProductsInRange, a.avg_price AS AveragePriceInRange
+FROM t JOIN s ON s."Partition" = t."Partition" JOIN a ON a.PriceRange = s.PriceRange
+"""
+
+PRICE_BANDS_BY_KEYWORD_SQL = f"""{LISTINGS_CTE_SQL},
+t AS (SELECT *, ntile(4) OVER (PARTITION BY KeyWord, Created ORDER BY {_TILE_ORDER_SQL}) AS "Partition"
+      FROM listings),
+s AS (SELECT KeyWord, "Partition",
+             CAST(min(Price) AS VARCHAR) || ' - ' || CAST(max(Price) AS VARCHAR) AS PriceRange,
+             count(*) AS n, CAST(sum(Price) AS DOUBLE) / count(*) AS avg_price
+      FROM t GROUP BY KeyWord, "Partition")
+SELECT t.*, s.PriceRange, s.n AS TotalProductsInRange, s.avg_price AS AveragePriceInRange
+FROM t JOIN s ON s.KeyWord = t.KeyWord AND s."Partition" = t."Partition"
+"""
+
+KEYWORD_MONTH_STATS_SQL = f"""{LISTINGS_CTE_SQL},
+ranked AS (SELECT KeyWord, YearMonth, Price,
+                  row_number() OVER (PARTITION BY KeyWord, YearMonth ORDER BY Price) AS rn,
+                  count(*) OVER (PARTITION BY KeyWord, YearMonth) AS n
+           FROM listings),
+med AS (SELECT KeyWord, YearMonth, Price AS median_price FROM ranked WHERE rn = (n - 1) // 2 + 1)
+SELECT l.KeyWord, l.YearMonth, count(*) AS listings, count(DISTINCT l.SKU_ID) AS skus,
+       min(l.Price) AS min_price, max(l.Price) AS max_price,
+       CAST(sum(l.Price) AS DOUBLE) / count(*) AS avg_price, any_value(m.median_price) AS median_price
+FROM listings l JOIN med m ON m.KeyWord = l.KeyWord AND m.YearMonth = l.YearMonth
+GROUP BY l.KeyWord, l.YearMonth
+"""

@@ -23,8 +23,13 @@ from shelfwatch.functions import (
     review_count_rejected,
 )
 from shelfwatch.operators import catalog as cat
-from shelfwatch.operators import extract, keys, normalize, reports
-from shelfwatch.sources.tables import read_table
+from shelfwatch.operators import extract, history, integrity, keys, normalize, reports
+from shelfwatch.plans.catalog_load import read_catalog
+from shelfwatch.session import fresh_dir
+from shelfwatch.sources.catalog_store import CatalogStore
+from shelfwatch.sources.files import append_table, read_catalog_table
+from shelfwatch.sources.tables import ingest_raw_records, read_table, table_path
+from shelfwatch.streaming import catalog_stream
 
 
 def _raw(spark: SparkSession, d: str) -> DataFrame:
@@ -52,7 +57,6 @@ def catalog_run_time(spark: SparkSession, d: str) -> Column:
 
 def ingest_raw_records_job(spark: SparkSession, d: str) -> DataFrame:
     """Delivered raw listing records read with the fixed all-text schema."""
-    from shelfwatch.sources.tables import ingest_raw_records, table_path
     return ingest_raw_records(spark, table_path(d, "raw_listings"))
 
 
@@ -334,3 +338,131 @@ def capture_quality_report_job(spark: SparkSession, d: str) -> DataFrame:
 def dedupe_page_captures_job(spark: SparkSession, d: str) -> DataFrame:
     """Pages stored more than once, with the capture each one keeps."""
     return extract.dedupe_page_captures(_pages(spark, d))
+
+
+# ------------------------------------------------------------------ history
+
+def _history(spark: SparkSession, d: str) -> DataFrame:
+    return _t(spark, d, "sku_history")
+
+
+def price_change_events_job(spark: SparkSession, d: str) -> DataFrame:
+    """Stored observations whose price differs from the SKU's previous one."""
+    return history.price_change_events(_history(spark, d))
+
+
+def price_validity_intervals_job(spark: SparkSession, d: str) -> DataFrame:
+    """Periods during which each SKU kept one price, from history."""
+    return history.price_validity_intervals(_history(spark, d))
+
+
+def rebuild_current_from_history_job(spark: SparkSession, d: str) -> DataFrame:
+    """Current price and rating per SKU recomputed from the whole history."""
+    return history.rebuild_current_from_history(_history(spark, d))
+
+
+def catalog_as_of_job(spark: SparkSession, d: str,
+                      as_of: _dt.datetime | str | Column | None = None) -> DataFrame:
+    """Each SKU's price and review count at ``as_of``; by default the time of
+    the stored price table's latest update, which audits that table."""
+    if as_of is None:
+        as_of = _t(spark, d, "sku_prices").select(F.max("updated")).scalar()
+    return history.catalog_as_of(_history(spark, d), as_of)
+
+
+def new_skus_per_month_job(spark: SparkSession, d: str) -> DataFrame:
+    """SKUs first seen per keyword and month."""
+    return history.new_skus_per_month(_history(spark, d), _t(spark, d, "sku_catalog"),
+                                      _listings(spark, d))
+
+
+def stale_skus_job(spark: SparkSession, d: str, as_of: _dt.datetime | str | Column | None = None,
+                   days: int = 30) -> DataFrame:
+    """Stored SKUs not observed in the ``days`` before ``as_of``; by default
+    the 30 days before the latest observation in history and listings."""
+    listings = _listings(spark, d)
+    if as_of is None:
+        as_of = history.latest_observation_time(_history(spark, d), listings)
+    return history.stale_skus(_t(spark, d, "sku_catalog"), _history(spark, d), listings, as_of, days)
+
+
+def conflicting_price_observations_job(spark: SparkSession, d: str) -> DataFrame:
+    """SKUs listed at more than one price in one snapshot."""
+    return history.conflicting_price_observations(_listings(spark, d))
+
+
+def sku_keyword_conflicts_job(spark: SparkSession, d: str) -> DataFrame:
+    """SKUs seen under more than one keyword."""
+    return history.sku_keyword_conflicts(_listings(spark, d), _t(spark, d, "sku_catalog"))
+
+
+def catalog_integrity_check_job(spark: SparkSession, d: str) -> DataFrame:
+    """Violation counts of the stored catalog's key and reference checks."""
+    return integrity.catalog_integrity_check(
+        _t(spark, d, "brand_catalog"), _t(spark, d, "sku_catalog"), _t(spark, d, "sku_prices"),
+        _t(spark, d, "sku_ratings"), _history(spark, d))
+
+
+# ------------------------------------------------------- stored catalog jobs
+
+def _new_store(spark: SparkSession, d: str) -> CatalogStore:
+    """A fresh store folder whose base is the folder's stored catalog."""
+    return CatalogStore(spark, fresh_dir(spark, "catalog"), base=read_catalog(spark, d))
+
+
+def load_catalog_job(spark: SparkSession, d: str) -> DataFrame:
+    """Fold every raw listing record, batch by batch in batch_id order, into a
+    copy of the stored catalog; returns one row per SKU after the load."""
+    store = _new_store(spark, d)
+    store.load_raw(_raw(spark, d))
+    return store.read().view()
+
+
+def pages_to_catalog_job(spark: SparkSession, d: str) -> DataFrame:
+    """Extract records from every stored page and load them as one batch into
+    a copy of the stored catalog; returns one row per SKU after the load."""
+    store = _new_store(spark, d)
+    pages = _pages(spark, d)
+    store.write_table(extract.capture_quality_report(pages), "page_flags", PAGES_BATCH)
+    records = extract.assemble_listings(pages).drop("page_id", "position")
+    store.load_raw(records.withColumn("batch_id", F.lit(PAGES_BATCH).cast("bigint")))
+    return store.read().view()
+
+
+# Delivery batch id under which extracted page records are loaded.
+PAGES_BATCH = 0
+
+
+def replay_batch_idempotent_job(spark: SparkSession, d: str) -> DataFrame:
+    """Load the raw listings into a copy of the catalog, load the same batch
+    again, and report each table's row count after both loads."""
+    store = _new_store(spark, d)
+    raw = _raw(spark, d)
+    store.load_raw(raw)
+    first = store.row_counts()
+    store.load_raw(raw)
+    second = store.row_counts()
+    rows = [(name, first[name], second[name]) for name in first]
+    return spark.createDataFrame(rows, "table_name string, rows_first bigint, rows_second bigint")
+
+
+def catalog_scan_job(spark: SparkSession, d: str) -> DataFrame:
+    """The stored SKU table read with its declared types."""
+    return read_catalog_table(spark, table_path(d, "sku_catalog"), "sku_catalog")
+
+
+def catalog_append_job(spark: SparkSession, d: str) -> DataFrame:
+    """Append the brands of the raw listings that are not stored yet to a
+    copy of the brand table; returns the table read back."""
+    target = fresh_dir(spark, "brand_catalog")
+    brand = _t(spark, d, "brand_catalog")
+    append_table(brand, target)
+    append_table(cat.new_brands(_listings(spark, d), brand).drop("batch_id"), target)
+    return read_catalog_table(spark, target, "brand_catalog")
+
+
+def stream_page_extraction_job(spark: SparkSession, d: str) -> DataFrame:
+    """Stream the stored result pages through extraction into a record sink."""
+    base = fresh_dir(spark, "page_stream")
+    return catalog_stream.stream_page_extraction(
+        spark, d, f"{base}/records", f"{base}/checkpoint", file_glob="result_pages.parquet")
