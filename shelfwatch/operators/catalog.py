@@ -48,12 +48,12 @@ def with_batch(listings: DataFrame) -> DataFrame:
 
 def anti_join_new_brands(listings: DataFrame, brand: DataFrame) -> DataFrame:
     """Listings whose brand label matches no stored brand exactly."""
-    return listings.join(brand.select("Brand").distinct(), "Brand", "left_anti").select(*_cols(listings))
+    return listings.join(brand.select("Brand"), "Brand", "left_anti").select(*_cols(listings))
 
 
 def anti_join_new_skus(listings: DataFrame, sku: DataFrame) -> DataFrame:
     """Listings whose SKU_ID matches no stored SKU exactly."""
-    return listings.join(sku.select("SKU_ID").distinct(), "SKU_ID", "left_anti").select(*_cols(listings))
+    return listings.join(sku.select("SKU_ID"), "SKU_ID", "left_anti").select(*_cols(listings))
 
 
 def _split(listings: DataFrame, current: DataFrame) -> DataFrame:
@@ -84,7 +84,7 @@ def new_brands(listings: DataFrame, brand: DataFrame) -> DataFrame:
     """Brand rows to insert: names absent from the brand table, numbered after
     its maximum id by (first delivery batch, earliest Created in it, Brand)."""
     fresh = (with_batch(listings).select("Brand", "batch_id", "Created")
-             .join(brand.select("Brand").distinct(), "Brand", "left_anti")
+             .join(brand.select("Brand"), "Brand", "left_anti")
              .groupBy("Brand").agg(F.min(F.struct("batch_id", "Created")).alias("_f"))
              .select("Brand", "_f.batch_id", "_f.Created"))
     return (dense_rank_ids(fresh, ["batch_id", "Created", "Brand"], base=max_id(brand))
@@ -104,7 +104,7 @@ def new_skus(listings: DataFrame, sku: DataFrame, brand_after: DataFrame) -> Dat
     BaseSize, source); ``fk_brand_id`` is the lowest id of that exact brand
     name in ``brand_after`` (the brand table once the batch's brands are in)."""
     first = (with_batch(listings)
-             .join(sku.select("SKU_ID").distinct(), "SKU_ID", "left_anti")
+             .join(sku.select("SKU_ID"), "SKU_ID", "left_anti")
              .groupBy("SKU_ID")
              .agg(F.min(F.struct("batch_id", *SKU_FIRST_ROW_ORDER)).alias("_r"))
              .select("SKU_ID", "_r.*"))
@@ -132,10 +132,16 @@ def batch_winners(listings: DataFrame) -> DataFrame:
         F.min(F.struct("batch_id", "Created")).alias("f")))
 
 
+def sku_id_lookup(sku: DataFrame) -> DataFrame:
+    """``SKU_ID`` to the lowest id of its SKU rows, as ``fk_sku_id``."""
+    return lowest_id_per_key(sku, "SKU_ID", alias="fk_sku_id")
+
+
 def _upsert(listings: DataFrame, current: DataFrame, sku_after: DataFrame,
-            values: dict[str, object]) -> tuple[DataFrame, DataFrame]:
+            values: dict[str, object], winners: DataFrame | None = None,
+            sku_ids: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Shared upsert: returns (updated stored rows, inserted rows)."""
-    win = batch_winners(listings)
+    win = batch_winners(listings) if winners is None else winners
     value_names = list(values)
     stored = current.join(win, "SKU_ID", "left")
     take = F.col("w").isNotNull() & (F.col("w.Created") >= F.col("updated"))
@@ -146,8 +152,8 @@ def _upsert(listings: DataFrame, current: DataFrame, sku_after: DataFrame,
         F.when(take, F.col("w.Created")).otherwise(F.col("updated")).alias("updated"),
         "fk_sku_id",
     )
-    fresh = (win.join(current.select("SKU_ID").distinct(), "SKU_ID", "left_anti")
-             .join(lowest_id_per_key(sku_after, "SKU_ID", alias="fk_sku_id"), "SKU_ID", "left")
+    fresh = (win.join(current.select("SKU_ID"), "SKU_ID", "left_anti")
+             .join(sku_id_lookup(sku_after) if sku_ids is None else sku_ids, "SKU_ID", "left")
              .select("SKU_ID", *[values[v].alias(v) for v in value_names],
                      F.col("f.Created").alias("created"), F.col("w.Created").alias("updated"),
                      "fk_sku_id", F.col("f.batch_id").alias("batch_id")))
@@ -156,41 +162,48 @@ def _upsert(listings: DataFrame, current: DataFrame, sku_after: DataFrame,
     return kept, inserted
 
 
-def price_changes(listings: DataFrame, prices: DataFrame, sku_after: DataFrame):
-    """(stored price rows after the batch, inserted price rows)."""
-    return _upsert(listings, prices, sku_after, {"Price": F.col("w.Price")})
+def price_changes(listings: DataFrame, prices: DataFrame, sku_after: DataFrame,
+                  winners: DataFrame | None = None, sku_ids: DataFrame | None = None):
+    """(stored price rows after the batch, inserted price rows).  ``winners``
+    (:func:`batch_winners`) and ``sku_ids`` (:func:`sku_id_lookup`) may be
+    passed in when several loads share them."""
+    return _upsert(listings, prices, sku_after, {"Price": F.col("w.Price")}, winners, sku_ids)
 
 
-def rating_changes(listings: DataFrame, ratings: DataFrame, sku_after: DataFrame):
+def rating_changes(listings: DataFrame, ratings: DataFrame, sku_after: DataFrame,
+                   winners: DataFrame | None = None, sku_ids: DataFrame | None = None):
     """(stored ratings rows after the batch, inserted ratings rows).  A NULL
     review count overwrites the stored one and forces Stars to NULL."""
     return _upsert(listings, ratings, sku_after, {
         "Ratings": F.col("w.Ratings"),
         "Stars": couple_rating_nulls(F.col("w.Ratings"), F.col("w.Stars")),
-    })
+    }, winners, sku_ids)
 
 
-def upsert_prices(listings: DataFrame, prices: DataFrame, sku_after: DataFrame) -> DataFrame:
+def upsert_prices(listings: DataFrame, prices: DataFrame, sku_after: DataFrame,
+                  winners: DataFrame | None = None, sku_ids: DataFrame | None = None) -> DataFrame:
     """The whole price table after the batch: a known SKU takes the winning
     price and time when that time is not older than its ``updated`` (even if
     the price is unchanged); an unknown SKU gets a new row; others stay."""
-    kept, inserted = price_changes(listings, prices, sku_after)
+    kept, inserted = price_changes(listings, prices, sku_after, winners, sku_ids)
     return kept.unionByName(inserted.drop("batch_id"))
 
 
-def upsert_ratings(listings: DataFrame, ratings: DataFrame, sku_after: DataFrame) -> DataFrame:
+def upsert_ratings(listings: DataFrame, ratings: DataFrame, sku_after: DataFrame,
+                   winners: DataFrame | None = None, sku_ids: DataFrame | None = None) -> DataFrame:
     """The whole ratings table after the batch, by the same rules as prices."""
-    kept, inserted = rating_changes(listings, ratings, sku_after)
+    kept, inserted = rating_changes(listings, ratings, sku_after, winners, sku_ids)
     return kept.unionByName(inserted.drop("batch_id"))
 
 
 # ------------------------------------------------------------------ history
 
-def new_history(listings: DataFrame, history: DataFrame, sku_after: DataFrame) -> DataFrame:
+def new_history(listings: DataFrame, history: DataFrame, sku_after: DataFrame,
+                sku_ids: DataFrame | None = None) -> DataFrame:
     """History rows for every listing of the batch, repeats included, with
     ids after the stored maximum by (batch, created, then the other columns)."""
     rows = (with_batch(listings)
-            .join(lowest_id_per_key(sku_after, "SKU_ID", alias="fk_sku_id"), "SKU_ID", "left")
+            .join(sku_id_lookup(sku_after) if sku_ids is None else sku_ids, "SKU_ID", "left")
             .select("batch_id", "SKU_ID", "fk_sku_id",
                     F.col("Price").alias("historical_price"),
                     F.col("Ratings").alias("historical_ratings"),
