@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from shelfwatch.functions import edge_trim, format_snapshot_time
 from shelfwatch.operators import html_cards
 from shelfwatch.operators.html_cards import PAGE_FIELDS_SCHEMA, card_pass
+from shelfwatch.sources.tables import spread
 
 # The card pass needs only the standard library and pyarrow, so it is shipped
 # to the Python workers with each task instead of requiring this package to be
@@ -39,7 +40,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     ``cards``."""
     kept = [f for f in pages.schema.fields if f.name != "html"]
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept)
-    return pages.mapInArrow(card_pass, f"{schema}, {PAGE_FIELDS_SCHEMA}")
+    return spread(pages).mapInArrow(card_pass, f"{schema}, {PAGE_FIELDS_SCHEMA}")
 
 
 # ------------------------------------------------------ field expressions
@@ -131,6 +132,12 @@ def assemble_listings(pages: DataFrame, base_url: str = DEFAULT_BASE_URL) -> Dat
     """Raw listing records, one per card, with the page's keyword, ticked
     brand label, capture time as snapshot text and ``source``."""
     parsed = parse_pages(pages.select("page_id", "KeyWord", "brand_index", "fetched_at", "html"))
+    return assemble_parsed(parsed, base_url)
+
+
+def assemble_parsed(parsed: DataFrame, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
+    """:func:`assemble_listings` over pages already through the card pass
+    (with ``KeyWord``, ``brand_index`` and ``fetched_at``)."""
     rows = card_rows(parsed, base_url)
     return rows.select(
         "page_id", "position", "KeyWord",
@@ -143,8 +150,11 @@ def assemble_listings(pages: DataFrame, base_url: str = DEFAULT_BASE_URL) -> Dat
 def capture_quality_report(pages: DataFrame) -> DataFrame:
     """Per page: completeness, brand label, card count and the number of
     cards lacking price, name, link, review count or pack size."""
-    parsed = parse_pages(pages.select("page_id", "brand_index", "html"))
+    return capture_quality_parsed(parse_pages(pages.select("page_id", "brand_index", "html")))
+
 
+def capture_quality_parsed(parsed: DataFrame) -> DataFrame:
+    """:func:`capture_quality_report` over pages already through the card pass."""
     def missing(pred) -> Column:
         return F.size(F.filter("cards", pred)).cast("int")
 

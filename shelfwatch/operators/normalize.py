@@ -20,6 +20,7 @@ from shelfwatch.functions import (
     year_month,
 )
 from shelfwatch.schemas import LISTING_COLUMNS, RAW_FIELDS
+from shelfwatch.sources.tables import spread
 
 # Raw fields that must be present, in the order validation checks them.
 REQUIRED_FIELDS = ("KeyWord", "SKU_ID", "Brand", "Product", "url", "img_url", "source")
@@ -51,7 +52,7 @@ def type_records(raw: DataFrame) -> DataFrame:
     """
     extra = [c for c in raw.columns if c not in RAW_FIELDS]
     created = parse_snapshot_time("Create")
-    return raw.select(
+    return spread(raw).select(
         *extra,
         F.col("KeyWord"), F.col("SKU_ID"), F.col("Brand"), F.col("Product"),
         parse_price("Price").alias("Price"),

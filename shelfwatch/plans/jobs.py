@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -422,10 +423,14 @@ def pages_to_catalog_job(spark: SparkSession, d: str) -> DataFrame:
     """Extract records from every stored page and load them as one batch into
     a copy of the stored catalog; returns one row per SKU after the load."""
     store = _new_store(spark, d)
-    pages = _pages(spark, d)
-    store.write_table(extract.capture_quality_report(pages), "page_flags", PAGES_BATCH)
-    records = extract.assemble_listings(pages).drop("page_id", "position")
-    store.load_raw(records.withColumn("batch_id", F.lit(PAGES_BATCH).cast("bigint")))
+    pages = _pages(spark, d).select("page_id", "KeyWord", "brand_index", "fetched_at", "html")
+    parsed = extract.parse_pages(pages).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        store.write_table(extract.capture_quality_parsed(parsed), "page_flags", PAGES_BATCH)
+        records = extract.assemble_parsed(parsed).drop("page_id", "position")
+        store.load_raw(records.withColumn("batch_id", F.lit(PAGES_BATCH).cast("bigint")))
+    finally:
+        parsed.unpersist()
     return store.read().view()
 
 

@@ -50,3 +50,15 @@ def records_from_map(df: DataFrame, map_col: str | Column,
     m = F.col(map_col) if isinstance(map_col, str) else map_col
     kept = [c for c in keep if c in df.columns]
     return df.select(*kept, *[F.try_element_at(m, F.lit(k)).alias(k) for k in RAW_FIELDS])
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin rows over at least the session's default parallelism when
+    a scan yields fewer partitions (a few large files or row groups), so
+    per-row work such as parsing uses every core.  Inputs that already have
+    enough partitions, as large tables do, are returned unchanged and are not
+    shuffled."""
+    if df.isStreaming:
+        return df
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
