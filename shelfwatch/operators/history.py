@@ -182,6 +182,53 @@ def sku_keyword_conflicts(listings: DataFrame, sku: DataFrame) -> DataFrame:
     return many.join(stored, "SKU_ID", "left")
 
 
+
+def _sku_keyword(sku: DataFrame) -> DataFrame:
+    """Keyword of each SKU_ID: that of its lowest-id stored row."""
+    return (sku.groupBy("SKU_ID").agg(F.min(F.struct("id", "KeyWord")).alias("s"))
+            .select("SKU_ID", F.col("s.KeyWord").alias("KeyWord")))
+
+
+def price_volatility_by_keyword(history: DataFrame, sku: DataFrame) -> DataFrame:
+    """Per keyword and month of observation: observations, SKUs observed, SKUs
+    whose price changed at least once, their share, and the mean absolute
+    change in percent over the month's price changes."""
+    obs = (history.select("SKU_ID", year_month("created").alias("YearMonth"))
+           .groupBy("SKU_ID", "YearMonth").agg(F.count(F.lit(1)).alias("_n")))
+    changes = (price_change_events(history)
+               .select("SKU_ID", year_month("created").alias("YearMonth"),
+                       F.abs("change_pct").alias("_abs"))
+               .groupBy("SKU_ID", "YearMonth")
+               .agg(F.count(F.lit(1)).alias("_changes"), F.sum("_abs").alias("_abs_sum"),
+                    F.count("_abs").alias("_abs_n")))
+    per_sku = obs.join(changes, ["SKU_ID", "YearMonth"], "left").join(_sku_keyword(sku), "SKU_ID", "left")
+    return (per_sku.groupBy("KeyWord", "YearMonth")
+            .agg(F.sum("_n").alias("observations"), F.count(F.lit(1)).alias("skus"),
+                 F.count("_changes").alias("skus_changed"),
+                 F.sum("_changes").alias("_c"), F.sum("_abs_sum").alias("_s"), F.sum("_abs_n").alias("_k"))
+            .select("KeyWord", "YearMonth", "observations", "skus", "skus_changed",
+                    (F.col("skus_changed") / F.col("skus")).alias("changed_share"),
+                    F.try_divide(F.col("_s"), F.col("_k")).alias("mean_abs_change_pct")))
+
+
+def rating_trend(history: DataFrame) -> DataFrame:
+    """Per SKU_ID: review count at its first and at its latest observation
+    that has a count (by created, then id), and the growth between them."""
+    counted = F.col("historical_ratings").isNotNull()
+    point = F.struct("created", "id", "historical_ratings")
+    per_sku = history.groupBy("SKU_ID").agg(
+        F.count(F.lit(1)).alias("observations"),
+        F.min(F.when(counted, point)).alias("_first"),
+        F.max(F.when(counted, point)).alias("_last"))
+    return per_sku.select(
+        "SKU_ID", "observations",
+        F.col("_first.created").alias("first_counted"),
+        F.col("_first.historical_ratings").alias("first_ratings"),
+        F.col("_last.created").alias("last_counted"),
+        F.col("_last.historical_ratings").alias("last_ratings"),
+        (F.col("_last.historical_ratings").cast("bigint") - F.col("_first.historical_ratings")).alias("growth"))
+
+
 # ------------------------------------------------------------ DuckDB oracles
 #
 # The history analytics stated in SQL over the stored tables and
@@ -263,3 +310,30 @@ SELECT m.SKU_ID, m.keywords, (SELECT arg_min(KeyWord, id) FROM sku_catalog s WHE
        AS stored_keyword
 FROM many m
 """
+
+PRICE_VOLATILITY_SQL = """
+WITH ch AS (SELECT SKU_ID, created, abs(CAST(historical_price - prev AS DOUBLE) / NULLIF(prev, 0) * 100) AS a
+            FROM (SELECT *, lag(historical_price) OVER (PARTITION BY SKU_ID ORDER BY created, id) AS prev
+                  FROM sku_history) x
+            WHERE prev IS NOT NULL AND prev <> historical_price),
+kw AS (SELECT SKU_ID, arg_min(KeyWord, id) AS KeyWord FROM sku_catalog GROUP BY SKU_ID),
+obs AS (SELECT SKU_ID, strftime(created, '%Y_%m') AS YearMonth, count(*) AS n FROM sku_history GROUP BY 1, 2),
+chm AS (SELECT SKU_ID, strftime(created, '%Y_%m') AS YearMonth, count(*) AS c, sum(a) AS s, count(a) AS k
+        FROM ch GROUP BY 1, 2)
+SELECT kw.KeyWord, o.YearMonth, sum(o.n) AS observations, count(*) AS skus, count(chm.c) AS skus_changed,
+       CAST(count(chm.c) AS DOUBLE) / count(*) AS changed_share,
+       sum(chm.s) / NULLIF(sum(chm.k), 0) AS mean_abs_change_pct
+FROM obs o LEFT JOIN chm ON chm.SKU_ID = o.SKU_ID AND chm.YearMonth = o.YearMonth
+LEFT JOIN kw ON kw.SKU_ID = o.SKU_ID
+GROUP BY 1, 2
+"""
+
+RATING_TREND_SQL = """
+WITH c AS (SELECT * FROM sku_history WHERE historical_ratings IS NOT NULL),
+f AS (SELECT SKU_ID, arg_min(historical_ratings, (created, id)) AS fr, min(created) AS fc,
+             arg_max(historical_ratings, (created, id)) AS lr, max(created) AS lc FROM c GROUP BY SKU_ID),
+n AS (SELECT SKU_ID, count(*) AS observations FROM sku_history GROUP BY SKU_ID)
+SELECT n.SKU_ID, n.observations, f.fc AS first_counted, f.fr AS first_ratings, f.lc AS last_counted,
+       f.lr AS last_ratings, CAST(f.lr AS BIGINT) - f.fr AS growth
+FROM n LEFT JOIN f ON f.SKU_ID = n.SKU_ID
+"""

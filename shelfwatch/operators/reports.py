@@ -144,6 +144,38 @@ def price_bands_by_keyword(listings: DataFrame) -> DataFrame:
     return price_bands(listings, tile_by=("KeyWord", "Created"), stats_by=("KeyWord",))
 
 
+
+def band_stats(listings: DataFrame) -> DataFrame:
+    """Per tile number of :func:`price_bands` (quartiles within product and
+    snapshot): lowest and highest price, label, row count and the pooled
+    average over equal labels.  At most four rows."""
+    return (price_bands(listings)
+            .groupBy("Partition", "PriceRange", "TotalProductsInRange", "AveragePriceInRange")
+            .agg(F.min("Price").alias("MinPrice"), F.max("Price").alias("MaxPrice"))
+            .select("Partition", "MinPrice", "MaxPrice", "PriceRange", "TotalProductsInRange",
+                    "AveragePriceInRange"))
+
+
+def fill_missing_ratings(facts: DataFrame) -> DataFrame:
+    """Fact rows with a NULL review count read as 0, as the revenue report does."""
+    return facts.withColumn("Ratings", F.coalesce("Ratings", F.lit(0)))
+
+
+def revenue_index_rows(sku: DataFrame, ratings: DataFrame, prices: DataFrame) -> DataFrame:
+    """Deduplicated fact rows with ``RevenueIndex = Ratings x Price`` (64-bit)."""
+    facts = dedupe_sku_price(join_sku_facts(sku, ratings, prices))
+    return facts.withColumn("RevenueIndex", revenue_index("Ratings", "Price"))
+
+
+def first_row_per_brand(listings: DataFrame) -> DataFrame:
+    """One row per brand label: its earliest listing by (Created, SKU_ID,
+    then the remaining columns), found by aggregation rather than a window
+    over each brand's rows."""
+    order = ["Created", "SKU_ID"] + [c for c in LISTING_COLUMNS if c not in ("Created", "SKU_ID", "Brand")]
+    return (listings.groupBy("Brand").agg(F.min(F.struct(*order)).alias("r"))
+            .select("Brand", "r.Created", "r.SKU_ID", "r.KeyWord", "r.Product", "r.Price"))
+
+
 # -------------------------------------------------------- price statistics
 
 def lower_median(df: DataFrame, group_cols: list[str], value: str, alias: str) -> DataFrame:
@@ -286,3 +318,31 @@ SELECT l.KeyWord, l.YearMonth, count(*) AS listings, count(DISTINCT l.SKU_ID) AS
 FROM listings l JOIN med m ON m.KeyWord = l.KeyWord AND m.YearMonth = l.YearMonth
 GROUP BY l.KeyWord, l.YearMonth
 """
+
+BAND_STATS_SQL = f"""{LISTINGS_CTE_SQL},
+t AS (SELECT *, ntile(4) OVER (PARTITION BY Product, Created ORDER BY {_TILE_ORDER_SQL}) AS "Partition"
+      FROM listings),
+s AS (SELECT "Partition", min(Price) AS MinPrice, max(Price) AS MaxPrice,
+             CAST(min(Price) AS VARCHAR) || ' - ' || CAST(max(Price) AS VARCHAR) AS PriceRange,
+             count(*) AS TotalProductsInRange, sum(Price) AS total FROM t GROUP BY "Partition")
+SELECT s."Partition", s.MinPrice, s.MaxPrice, s.PriceRange, s.TotalProductsInRange,
+       CAST(sum(s.total) OVER (PARTITION BY s.PriceRange) AS DOUBLE)
+         / sum(s.TotalProductsInRange) OVER (PARTITION BY s.PriceRange) AS AveragePriceInRange
+FROM s
+"""
+
+FILLED_FACTS_SQL = f"""WITH {_FACTS_CTE}
+SELECT KeyWord, SKU_ID, Product, coalesce(Ratings, 0) AS Ratings, Price FROM facts
+"""
+
+REVENUE_INDEX_SQL = f"""WITH {_FACTS_CTE}, {_DEDUPED_CTE}
+SELECT *, CAST(Ratings AS BIGINT) * Price AS RevenueIndex FROM deduped
+"""
+
+FIRST_ROW_PER_BRAND_SQL = f"""{LISTINGS_CTE_SQL}
+SELECT Brand, Created, SKU_ID, KeyWord, Product, Price FROM (
+  SELECT *, row_number() OVER (PARTITION BY Brand ORDER BY Created, SKU_ID, KeyWord, Product, Price,
+         Ratings NULLS FIRST, Stars NULLS FIRST, YearMonth, url, img_url, BaseSize NULLS FIRST, source) AS rn
+  FROM listings) x
+WHERE rn = 1
+"""

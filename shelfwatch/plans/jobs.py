@@ -26,6 +26,7 @@ from shelfwatch.functions import (
 from shelfwatch.operators import catalog as cat
 from shelfwatch.operators import extract, history, integrity, keys, normalize, reports
 from shelfwatch.plans.catalog_load import read_catalog
+from shelfwatch.schemas import MARKET_SHARE
 from shelfwatch.session import fresh_dir
 from shelfwatch.sources.catalog_store import CatalogStore
 from shelfwatch.sources.files import append_table, read_catalog_table
@@ -215,11 +216,19 @@ def dedupe_sku_price_job(spark: SparkSession, d: str) -> DataFrame:
 
 
 def market_share_job(spark: SparkSession, d: str,
-                     run_ts: _dt.datetime | str | Column | None = None) -> DataFrame:
-    """Each SKU's share of its keyword's revenue index over the stored catalog."""
-    return reports.market_share(_t(spark, d, "sku_catalog"), _t(spark, d, "sku_ratings"),
-                                _t(spark, d, "sku_prices"),
-                                catalog_run_time(spark, d) if run_ts is None else run_ts)
+                     run_ts: _dt.datetime | str | Column | None = None,
+                     report_table: str | None = None) -> DataFrame:
+    """Each SKU's share of its keyword's revenue index over the stored
+    catalog.  The run is appended to the Parquet report table
+    ``report_table`` (a new one below the scratch folder by default) and
+    returned as read back from it."""
+    run = reports.market_share(_t(spark, d, "sku_catalog"), _t(spark, d, "sku_ratings"),
+                               _t(spark, d, "sku_prices"),
+                               catalog_run_time(spark, d) if run_ts is None else run_ts)
+    target = report_table or fresh_dir(spark, "market_share")
+    append_table(run, target)
+    stamp = run.select(F.max("Created")).scalar()
+    return spark.read.schema(MARKET_SHARE).parquet(target).filter(F.col("Created") == stamp)
 
 
 def keyword_total_revenue_job(spark: SparkSession, d: str) -> DataFrame:
@@ -250,6 +259,27 @@ def price_bands_by_keyword_job(spark: SparkSession, d: str) -> DataFrame:
     return reports.price_bands_by_keyword(_listings(spark, d))
 
 
+def band_stats_job(spark: SparkSession, d: str) -> DataFrame:
+    """Per price tile: lowest and highest price, label, rows and pooled average."""
+    return reports.band_stats(_listings(spark, d))
+
+
+def fill_missing_ratings_job(spark: SparkSession, d: str) -> DataFrame:
+    """Stored SKU facts with missing review counts read as 0."""
+    return reports.fill_missing_ratings(join_sku_facts_job(spark, d))
+
+
+def revenue_index_job(spark: SparkSession, d: str) -> DataFrame:
+    """Deduplicated SKU facts with their revenue index."""
+    return reports.revenue_index_rows(_t(spark, d, "sku_catalog"), _t(spark, d, "sku_ratings"),
+                                      _t(spark, d, "sku_prices"))
+
+
+def first_row_per_brand_job(spark: SparkSession, d: str) -> DataFrame:
+    """The earliest valid listing of every brand label."""
+    return reports.first_row_per_brand(_listings(spark, d))
+
+
 def keyword_month_price_stats_job(spark: SparkSession, d: str) -> DataFrame:
     """Exact price statistics per keyword and month."""
     return reports.keyword_month_price_stats(_listings(spark, d))
@@ -397,6 +427,16 @@ def sku_keyword_conflicts_job(spark: SparkSession, d: str) -> DataFrame:
     return history.sku_keyword_conflicts(_listings(spark, d), _t(spark, d, "sku_catalog"))
 
 
+def price_volatility_by_keyword_job(spark: SparkSession, d: str) -> DataFrame:
+    """Share of SKUs whose price changed, and the mean change, per keyword and month."""
+    return history.price_volatility_by_keyword(_history(spark, d), _t(spark, d, "sku_catalog"))
+
+
+def rating_trend_job(spark: SparkSession, d: str) -> DataFrame:
+    """First and latest review count per SKU and the growth between them."""
+    return history.rating_trend(_history(spark, d))
+
+
 def catalog_integrity_check_job(spark: SparkSession, d: str) -> DataFrame:
     """Violation counts of the stored catalog's key and reference checks."""
     return integrity.catalog_integrity_check(
