@@ -466,9 +466,9 @@ def pages_to_catalog_job(spark: SparkSession, d: str) -> DataFrame:
     pages = _pages(spark, d).select("page_id", "KeyWord", "brand_index", "fetched_at", "html")
     parsed = extract.parse_pages(pages).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        store.write_table(extract.capture_quality_parsed(parsed), "page_flags", PAGES_BATCH)
         records = extract.assemble_parsed(parsed).drop("page_id", "position")
-        store.load_raw(records.withColumn("batch_id", F.lit(PAGES_BATCH).cast("bigint")))
+        store.load_raw(records.withColumn("batch_id", F.lit(PAGES_BATCH).cast("bigint")),
+                       side_tables={"page_flags": extract.capture_quality_parsed(parsed)})
     finally:
         parsed.unpersist()
     return store.read().view()
