@@ -20,7 +20,7 @@ costs one partial row per task rather than one overloaded task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions import couple_rating_nulls
@@ -80,14 +80,22 @@ def _cols(df: DataFrame) -> list[str]:
 
 # ------------------------------------------------------------------- brands
 
-def new_brands(listings: DataFrame, brand: DataFrame) -> DataFrame:
+def _base(table: DataFrame, id_base: Column | int | None) -> Column:
+    """Ids continue after ``id_base`` when given (a stored running maximum),
+    otherwise after the table's largest id."""
+    if id_base is None:
+        return max_id(table)
+    return id_base if isinstance(id_base, Column) else F.lit(int(id_base)).cast("bigint")
+
+
+def new_brands(listings: DataFrame, brand: DataFrame, id_base: Column | int | None = None) -> DataFrame:
     """Brand rows to insert: names absent from the brand table, numbered after
     its maximum id by (first delivery batch, earliest Created in it, Brand)."""
     fresh = (with_batch(listings).select("Brand", "batch_id", "Created")
              .join(brand.select("Brand"), "Brand", "left_anti")
              .groupBy("Brand").agg(F.min(F.struct("batch_id", "Created")).alias("_f"))
              .select("Brand", "_f.batch_id", "_f.Created"))
-    return (dense_rank_ids(fresh, ["batch_id", "Created", "Brand"], base=max_id(brand))
+    return (dense_rank_ids(fresh, ["batch_id", "Created", "Brand"], base=_base(brand, id_base))
             .select("id", "Brand", "batch_id"))
 
 
@@ -98,7 +106,8 @@ def load_brands(listings: DataFrame, brand: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------- SKUs
 
-def new_skus(listings: DataFrame, sku: DataFrame, brand_after: DataFrame) -> DataFrame:
+def new_skus(listings: DataFrame, sku: DataFrame, brand_after: DataFrame,
+             id_base: Column | int | None = None) -> DataFrame:
     """SKU rows to insert.  A new SKU keeps its first delivery batch's row
     with the smallest (Created, KeyWord, Brand, Product, url, img_url,
     BaseSize, source); ``fk_brand_id`` is the lowest id of that exact brand
@@ -109,7 +118,7 @@ def new_skus(listings: DataFrame, sku: DataFrame, brand_after: DataFrame) -> Dat
              .agg(F.min(F.struct("batch_id", *SKU_FIRST_ROW_ORDER)).alias("_r"))
              .select("SKU_ID", "_r.*"))
     with_brand = first.join(lowest_id_per_key(brand_after, "Brand", alias="fk_brand_id"), "Brand", "left")
-    ids = dense_rank_ids(with_brand, ["batch_id", "Created", "SKU_ID"], base=max_id(sku))
+    ids = dense_rank_ids(with_brand, ["batch_id", "Created", "SKU_ID"], base=_base(sku, id_base))
     return ids.select("id", "fk_brand_id", "SKU_ID", "KeyWord", "Product", "url", "img_url",
                       "BaseSize", "source", "Created", "batch_id")
 
@@ -139,7 +148,8 @@ def sku_id_lookup(sku: DataFrame) -> DataFrame:
 
 def _upsert(listings: DataFrame, current: DataFrame, sku_after: DataFrame,
             values: dict[str, object], winners: DataFrame | None = None,
-            sku_ids: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+            sku_ids: DataFrame | None = None,
+            id_base: Column | int | None = None) -> tuple[DataFrame, DataFrame]:
     """Shared upsert: returns (updated stored rows, inserted rows)."""
     win = batch_winners(listings) if winners is None else winners
     value_names = list(values)
@@ -157,49 +167,53 @@ def _upsert(listings: DataFrame, current: DataFrame, sku_after: DataFrame,
              .select("SKU_ID", *[values[v].alias(v) for v in value_names],
                      F.col("f.Created").alias("created"), F.col("w.Created").alias("updated"),
                      "fk_sku_id", F.col("f.batch_id").alias("batch_id")))
-    inserted = (dense_rank_ids(fresh, ["batch_id", "created", "SKU_ID"], base=max_id(current))
+    inserted = (dense_rank_ids(fresh, ["batch_id", "created", "SKU_ID"], base=_base(current, id_base))
                 .select("id", "SKU_ID", *value_names, "created", "updated", "fk_sku_id", "batch_id"))
     return kept, inserted
 
 
 def price_changes(listings: DataFrame, prices: DataFrame, sku_after: DataFrame,
-                  winners: DataFrame | None = None, sku_ids: DataFrame | None = None):
+                  winners: DataFrame | None = None, sku_ids: DataFrame | None = None,
+                  id_base: Column | int | None = None):
     """(stored price rows after the batch, inserted price rows).  ``winners``
     (:func:`batch_winners`) and ``sku_ids`` (:func:`sku_id_lookup`) may be
     passed in when several loads share them."""
-    return _upsert(listings, prices, sku_after, {"Price": F.col("w.Price")}, winners, sku_ids)
+    return _upsert(listings, prices, sku_after, {"Price": F.col("w.Price")}, winners, sku_ids, id_base)
 
 
 def rating_changes(listings: DataFrame, ratings: DataFrame, sku_after: DataFrame,
-                   winners: DataFrame | None = None, sku_ids: DataFrame | None = None):
+                   winners: DataFrame | None = None, sku_ids: DataFrame | None = None,
+                   id_base: Column | int | None = None):
     """(stored ratings rows after the batch, inserted ratings rows).  A NULL
     review count overwrites the stored one and forces Stars to NULL."""
     return _upsert(listings, ratings, sku_after, {
         "Ratings": F.col("w.Ratings"),
         "Stars": couple_rating_nulls(F.col("w.Ratings"), F.col("w.Stars")),
-    }, winners, sku_ids)
+    }, winners, sku_ids, id_base)
 
 
 def upsert_prices(listings: DataFrame, prices: DataFrame, sku_after: DataFrame,
-                  winners: DataFrame | None = None, sku_ids: DataFrame | None = None) -> DataFrame:
+                  winners: DataFrame | None = None, sku_ids: DataFrame | None = None,
+                  id_base: Column | int | None = None) -> DataFrame:
     """The whole price table after the batch: a known SKU takes the winning
     price and time when that time is not older than its ``updated`` (even if
     the price is unchanged); an unknown SKU gets a new row; others stay."""
-    kept, inserted = price_changes(listings, prices, sku_after, winners, sku_ids)
+    kept, inserted = price_changes(listings, prices, sku_after, winners, sku_ids, id_base)
     return kept.unionByName(inserted.drop("batch_id"))
 
 
 def upsert_ratings(listings: DataFrame, ratings: DataFrame, sku_after: DataFrame,
-                   winners: DataFrame | None = None, sku_ids: DataFrame | None = None) -> DataFrame:
+                   winners: DataFrame | None = None, sku_ids: DataFrame | None = None,
+                   id_base: Column | int | None = None) -> DataFrame:
     """The whole ratings table after the batch, by the same rules as prices."""
-    kept, inserted = rating_changes(listings, ratings, sku_after, winners, sku_ids)
+    kept, inserted = rating_changes(listings, ratings, sku_after, winners, sku_ids, id_base)
     return kept.unionByName(inserted.drop("batch_id"))
 
 
 # ------------------------------------------------------------------ history
 
 def new_history(listings: DataFrame, history: DataFrame, sku_after: DataFrame,
-                sku_ids: DataFrame | None = None) -> DataFrame:
+                sku_ids: DataFrame | None = None, id_base: Column | int | None = None) -> DataFrame:
     """History rows for every listing of the batch, repeats included, with
     ids after the stored maximum by (batch, created, then the other columns)."""
     rows = (with_batch(listings)
@@ -209,7 +223,7 @@ def new_history(listings: DataFrame, history: DataFrame, sku_after: DataFrame,
                     F.col("Ratings").alias("historical_ratings"),
                     F.col("Stars").alias("historical_stars"),
                     F.col("Created").alias("created")))
-    ids = dense_rank_ids(rows, ["batch_id", *HISTORY_ORDER], base=max_id(history))
+    ids = dense_rank_ids(rows, ["batch_id", *HISTORY_ORDER], base=_base(history, id_base))
     return ids.select("id", "SKU_ID", "fk_sku_id", "historical_price", "historical_ratings",
                       "historical_stars", "created", "batch_id")
 
