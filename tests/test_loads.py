@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 from compare import _norm, data_dir, duck
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 from sequential_fold import catalog_view as python_view
 from sequential_fold import fold_sequential
@@ -150,3 +151,48 @@ def test_reloading_a_batch_changes_only_history(spark):
     assert cat.upsert_prices(listings, once.prices, sku_after).exceptAll(once.prices).count() == 0
     history = cat.append_history(listings, once.history, sku_after)
     assert history.count() == once.history.count() + listings.count()
+
+
+def _tables(catalog):
+    return {n: Counter(tuple(_norm(v) for v in r) for r in t.collect()) for n, t in catalog.tables().items()}
+
+
+def test_time_ordered_batching_does_not_matter(spark):
+    """Loading in time order gives the same catalog whether the listings come
+    as one batch or as one batch per capture time."""
+    folder = data_dir("sf0.001")
+    listings = valid_records(jobs.read_table(spark, folder, "raw_listings")).drop("batch_id")
+    as_one = listings.withColumn("batch_id", F.lit(0).cast("bigint"))
+    by_time = listings.withColumn(
+        "batch_id", F.dense_rank().over(Window.orderBy("Created")).cast("bigint"))
+    from shelfwatch.plans.catalog_load import fold
+    stored = read_catalog(spark, folder)
+    assert _tables(fold(stored, as_one)[0]) == _tables(fold(stored, by_time)[0])
+
+
+def test_partitioning_does_not_matter(spark):
+    folder = data_dir("odd")
+    raw = jobs.read_table(spark, folder, "raw_listings")
+    one = load_raw(read_catalog(spark, folder), raw.repartition(1))
+    many = load_raw(read_catalog(spark, folder), raw.repartition(7, "SKU_ID"))
+    assert _tables(one) == _tables(many)
+
+
+def test_loads_keep_stored_rows_and_add_no_violations(spark):
+    from shelfwatch.operators.integrity import catalog_integrity_check
+    folder = data_dir("odd")
+    stored = read_catalog(spark, folder)
+    after = load_raw(stored, jobs.read_table(spark, folder, "raw_listings"))
+    for name in ("brand_catalog", "sku_catalog", "sku_history"):
+        before, now = stored.tables()[name], after.tables()[name]
+        assert before.exceptAll(now).count() == 0, name
+    for name in ("brand_catalog", "sku_catalog", "sku_prices", "sku_ratings", "sku_history"):
+        ids = after.tables()[name].groupBy("id").count().filter("count > 1").count()
+        assert ids == 0, name
+    old = {r.check: r.violations for r in catalog_integrity_check(*stored.tables().values()).collect()}
+    new = {r.check: r.violations for r in catalog_integrity_check(*after.tables().values()).collect()}
+    for check in ("sku_dup_business_key", "brand_dup_name", "sku_missing_brand", "price_missing_sku",
+                  "rating_missing_sku", "history_missing_sku", "price_sku_id_mismatch"):
+        assert new[check] == old[check], check
+    new_skus = after.sku.join(stored.sku.select("SKU_ID"), "SKU_ID", "left_anti")
+    assert new_skus.join(after.prices, "SKU_ID", "left_anti").count() == 0
