@@ -1,4 +1,4 @@
-"""Column-level functions: parsing raw text and report arithmetic."""
+"""Column expressions for typing raw listing text and report arithmetic."""
 
 from shelfwatch.functions.scalars import (
     SNAPSHOT_FORMAT,

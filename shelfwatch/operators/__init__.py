@@ -1,0 +1 @@
+"""DataFrame operators: extraction, typing, keys, loads, reports, history and checks."""

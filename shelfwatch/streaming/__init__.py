@@ -1,0 +1 @@
+"""Structured Streaming jobs that fold arriving files into the catalog."""
