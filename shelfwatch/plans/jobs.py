@@ -459,6 +459,10 @@ def load_catalog_job(spark: SparkSession, d: str) -> DataFrame:
     return store.read().view()
 
 
+# Delivery batch id under which extracted page records are loaded.
+PAGES_BATCH = 0
+
+
 def pages_to_catalog_job(spark: SparkSession, d: str) -> DataFrame:
     """Extract records from every stored page and load them as one batch into
     a copy of the stored catalog; returns one row per SKU after the load."""
@@ -474,10 +478,6 @@ def pages_to_catalog_job(spark: SparkSession, d: str) -> DataFrame:
     return store.read().view()
 
 
-# Delivery batch id under which extracted page records are loaded.
-PAGES_BATCH = 0
-
-
 def replay_batch_idempotent_job(spark: SparkSession, d: str) -> DataFrame:
     """Load the raw listings into a copy of the catalog, load the same batch
     again, and report each table's row count after both loads."""
