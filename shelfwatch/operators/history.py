@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions import couple_rating_nulls, year_month
 from shelfwatch.operators.normalize import LISTINGS_CTE_SQL
+from shelfwatch.operators.reports import lower_median
 
 # Order of observations that decides the latest one: largest wins, NULLs lowest.
 LATEST_ORDER = ("created", "historical_price", "historical_ratings", "historical_stars")
@@ -229,6 +230,26 @@ def rating_trend(history: DataFrame) -> DataFrame:
         (F.col("_last.historical_ratings").cast("bigint") - F.col("_first.historical_ratings")).alias("growth"))
 
 
+
+def keyword_price_index(history: DataFrame, sku: DataFrame) -> DataFrame:
+    """A monthly price index per keyword: the lower median observed price of
+    each month, and that median as a percentage of the keyword's first
+    month's median.  Medians come from (keyword, month, price) histograms, so
+    a dominant keyword is never sorted whole in one task; the index pass sees
+    one row per keyword and month."""
+    obs = (history.select("SKU_ID", year_month("created").alias("YearMonth"),
+                          F.col("historical_price").alias("Price"))
+           .join(_sku_keyword(sku), "SKU_ID", "left"))
+    counts = obs.groupBy("KeyWord", "YearMonth").agg(F.count(F.lit(1)).alias("observations"))
+    medians = lower_median(obs, ["KeyWord", "YearMonth"], "Price", "median_price")
+    first = Window.partitionBy("KeyWord").orderBy("YearMonth")
+    return (counts.join(medians, ["KeyWord", "YearMonth"])
+            .withColumn("_base", F.first("median_price").over(first))
+            .select("KeyWord", "YearMonth", "observations", "median_price",
+                    (F.try_divide(F.col("median_price").cast("double"), F.col("_base"))
+                     * F.lit(100.0)).alias("price_index")))
+
+
 # ------------------------------------------------------------ DuckDB oracles
 #
 # The history analytics stated in SQL over the stored tables and
@@ -337,3 +358,19 @@ SELECT n.SKU_ID, n.observations, f.fc AS first_counted, f.fr AS first_ratings, f
        f.lr AS last_ratings, CAST(f.lr AS BIGINT) - f.fr AS growth
 FROM n LEFT JOIN f ON f.SKU_ID = n.SKU_ID
 """
+
+KEYWORD_PRICE_INDEX_SQL = """
+WITH kw AS (SELECT SKU_ID, arg_min(KeyWord, id) AS KeyWord FROM sku_catalog GROUP BY SKU_ID),
+obs AS (SELECT kw.KeyWord, strftime(h.created, '%Y_%m') AS YearMonth, h.historical_price AS Price
+        FROM sku_history h LEFT JOIN kw ON kw.SKU_ID = h.SKU_ID),
+ranked AS (SELECT KeyWord, YearMonth, Price,
+                  row_number() OVER (PARTITION BY KeyWord, YearMonth ORDER BY Price) AS rn,
+                  count(*) OVER (PARTITION BY KeyWord, YearMonth) AS n FROM obs),
+med AS (SELECT KeyWord, YearMonth, n AS observations, Price AS median_price
+        FROM ranked WHERE rn = (n - 1) // 2 + 1)
+SELECT KeyWord, YearMonth, observations, median_price,
+       CAST(median_price AS DOUBLE)
+         / NULLIF(first_value(median_price) OVER (PARTITION BY KeyWord ORDER BY YearMonth), 0) * 100
+         AS price_index
+FROM med
+"""

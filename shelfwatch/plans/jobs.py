@@ -432,6 +432,11 @@ def price_volatility_by_keyword_job(spark: SparkSession, d: str) -> DataFrame:
     return history.price_volatility_by_keyword(_history(spark, d), _t(spark, d, "sku_catalog"))
 
 
+def keyword_price_index_job(spark: SparkSession, d: str) -> DataFrame:
+    """Monthly median observed price per keyword and its index to the first month."""
+    return history.keyword_price_index(_history(spark, d), _t(spark, d, "sku_catalog"))
+
+
 def rating_trend_job(spark: SparkSession, d: str) -> DataFrame:
     """First and latest review count per SKU and the growth between them."""
     return history.rating_trend(_history(spark, d))
