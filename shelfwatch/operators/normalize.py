@@ -45,15 +45,23 @@ def reject_reason(raw_cols: dict[str, Column] | None = None) -> Column:
     return reason
 
 
-def type_records(raw: DataFrame) -> DataFrame:
+# Raw fields that typing replaces; ``keep_raw`` carries their text along.
+PARSED_FIELDS = ("Price", "Ratings", "Create")
+
+
+def type_records(raw: DataFrame, keep_raw: bool = False) -> DataFrame:
     """All raw records with the 13 typed listing columns and ``reason``.
 
     Any extra columns of the input (such as ``batch_id``) are carried along.
+    With ``keep_raw`` the text of the parsed fields is kept as ``raw_Price``,
+    ``raw_Ratings`` and ``raw_Create``, so rejected records can be written
+    from the same pass (see :func:`rejected_from_typed`).
     """
     extra = [c for c in raw.columns if c not in RAW_FIELDS]
     created = parse_snapshot_time("Create")
+    kept = [F.col(c).alias(f"raw_{c}") for c in PARSED_FIELDS] if keep_raw else []
     return spread(raw).select(
-        *extra,
+        *extra, *kept,
         F.col("KeyWord"), F.col("SKU_ID"), F.col("Brand"), F.col("Product"),
         parse_price("Price").alias("Price"),
         parse_review_count("Ratings").alias("Ratings"),
@@ -65,6 +73,16 @@ def type_records(raw: DataFrame) -> DataFrame:
     )
 
 
+def rejected_from_typed(typed: DataFrame) -> DataFrame:
+    """The rejected records of ``type_records(raw, keep_raw=True)`` in the
+    layout of :func:`validate_listings`."""
+    extra = [c for c in typed.columns
+             if c not in LISTING_COLUMNS and c != "reason" and not c.startswith("raw_")]
+    text = {c: F.col(f"raw_{c}").alias(c) for c in PARSED_FIELDS}
+    return (typed.filter(F.col("reason").isNotNull())
+            .select(*extra, *[text.get(c, F.col(c)) for c in RAW_FIELDS], "reason"))
+
+
 def valid_records(raw: DataFrame) -> DataFrame:
     """Typed listings that pass validation, with any extra input columns."""
     return type_records(raw).filter(F.col("reason").isNull()).drop("reason")

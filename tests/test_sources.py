@@ -77,3 +77,12 @@ def test_merge_statement():
     sql = jdbc.merge_statement("sku_prices", "sku_prices_staging", "SKU_ID", ["Price", "updated"])
     assert sql == ("MERGE INTO sku_prices t USING sku_prices_staging s ON t.SKU_ID = s.SKU_ID "
                    "WHEN MATCHED THEN UPDATE SET Price = s.Price, updated = s.updated")
+
+
+def test_rejected_rows_from_the_typing_pass(spark):
+    from shelfwatch.operators.normalize import rejected_from_typed, type_records
+    raw = read_table(spark, data_dir("odd"), "raw_listings")
+    one_pass = rejected_from_typed(type_records(raw, keep_raw=True))
+    direct = validate_listings(raw)
+    assert one_pass.columns == direct.columns
+    assert one_pass.exceptAll(direct).count() == 0 and direct.exceptAll(one_pass).count() == 0

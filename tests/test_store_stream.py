@@ -62,6 +62,8 @@ def test_store_equals_pure_fold(spark):
     store.load_raw(raw.filter("batch_id = 3"))
     assert _rows(store.read().view()) == _rows(load_raw(empty_catalog(spark), raw).view())
     assert store.read(before=3).history.count() == 5
+    rejected = store.read_table("rejected_records", 2).collect()
+    assert [(r.batch_id, r.SKU_ID, r.Price, r.reason) for r in rejected] == [(1, "B1", "bad", "price")]
 
 
 def test_stream_survives_restart_and_replay(spark):
