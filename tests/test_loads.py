@@ -196,3 +196,18 @@ def test_loads_keep_stored_rows_and_add_no_violations(spark):
         assert new[check] == old[check], check
     new_skus = after.sku.join(stored.sku.select("SKU_ID"), "SKU_ID", "left_anti")
     assert new_skus.join(after.prices, "SKU_ID", "left_anti").count() == 0
+
+
+def test_dense_ids_do_not_rely_on_exchange_reuse(spark):
+    """Range bounds are sampled; the ids must stay dense and unique even when
+    Spark plans the counting and numbering branches as separate shuffles."""
+    old = spark.conf.get("spark.sql.exchange.reuse")
+    try:
+        spark.conf.set("spark.sql.exchange.reuse", "false")
+        df = spark.range(0, 200000, numPartitions=16).select((F.col("id") * 7919 % 200003).alias("k"))
+        st = dense_rank_ids(df, ["k"], base=10).agg(
+            F.count(F.lit(1)).alias("n"), F.count_distinct("id").alias("d"),
+            F.min("id").alias("lo"), F.max("id").alias("hi")).first()
+        assert (st.n, st.d, st.lo, st.hi) == (200000, 200000, 11, 200010)
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", old)
