@@ -46,7 +46,8 @@ def dedupe_sku_price(facts: DataFrame) -> DataFrame:
                     (-F.col("b.neg")).cast("int").alias("Ratings"), "Price"))
 
 
-def _run_ts(run_ts: _dt.datetime | str | Column) -> Column:
+def run_time(run_ts: _dt.datetime | str | Column) -> Column:
+    """A report time (datetime, ISO text or column) as a zone-less timestamp column."""
     if isinstance(run_ts, Column):
         return run_ts.cast("timestamp_ntz")
     if isinstance(run_ts, str):
@@ -65,7 +66,7 @@ def market_share(sku: DataFrame, ratings: DataFrame, prices: DataFrame,
             .select("KeyWord", "SKU_ID", "Product", "Ratings", "Price", "RevenueIndex",
                     "TotalRevenue",
                     revenue_proportion("RevenueIndex", "TotalRevenue").alias("Proportion"),
-                    _run_ts(run_ts).alias("Created")))
+                    run_time(run_ts).alias("Created")))
 
 
 def keyword_total_revenue(sku: DataFrame, ratings: DataFrame, prices: DataFrame) -> DataFrame:

@@ -222,12 +222,11 @@ def market_share_job(spark: SparkSession, d: str,
     catalog.  The run is appended to the Parquet report table
     ``report_table`` (a new one below the scratch folder by default) and
     returned as read back from it."""
+    stamp = reports.run_time(catalog_run_time(spark, d) if run_ts is None else run_ts)
     run = reports.market_share(_t(spark, d, "sku_catalog"), _t(spark, d, "sku_ratings"),
-                               _t(spark, d, "sku_prices"),
-                               catalog_run_time(spark, d) if run_ts is None else run_ts)
+                               _t(spark, d, "sku_prices"), stamp)
     target = report_table or fresh_dir(spark, "market_share")
     append_table(run, target)
-    stamp = run.select(F.max("Created")).scalar()
     return spark.read.schema(MARKET_SHARE).parquet(target).filter(F.col("Created") == stamp)
 
 
