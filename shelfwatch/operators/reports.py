@@ -209,6 +209,22 @@ def keyword_month_price_stats(listings: DataFrame) -> DataFrame:
     return stats.join(lower_median(listings, keys, "Price", "median_price"), keys)
 
 
+
+def brand_price_position(listings: DataFrame) -> DataFrame:
+    """Per keyword, month and brand label: listings, the brand's lower median
+    price, the keyword's lower median price that month, and the brand's
+    median as a percentage of the keyword's.  Both medians come from price
+    histograms, so large keywords and brands are never sorted whole."""
+    month = ["KeyWord", "YearMonth"]
+    brand = [*month, "Brand"]
+    counts = listings.groupBy(*brand).agg(F.count(F.lit(1)).alias("listings"))
+    return (counts.join(lower_median(listings, brand, "Price", "brand_median"), brand)
+            .join(lower_median(listings, month, "Price", "keyword_median"), month)
+            .select(*brand, "listings", "brand_median", "keyword_median",
+                    (F.try_divide(F.col("brand_median").cast("double"), F.col("keyword_median"))
+                     * F.lit(100.0)).alias("relative_price")))
+
+
 def approx_price_quartiles(history: DataFrame, sku: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate quartiles of observed prices per keyword (the keyword of
     each history row's SKU row).  ``accuracy`` bounds the rank error by
@@ -347,3 +363,17 @@ SELECT Brand, Created, SKU_ID, KeyWord, Product, Price FROM (
   FROM listings) x
 WHERE rn = 1
 """
+
+BRAND_PRICE_POSITION_SQL = f"""{LISTINGS_CTE_SQL},
+rb AS (SELECT KeyWord, YearMonth, Brand, Price,
+              row_number() OVER (PARTITION BY KeyWord, YearMonth, Brand ORDER BY Price) AS rn,
+              count(*) OVER (PARTITION BY KeyWord, YearMonth, Brand) AS n FROM listings),
+b AS (SELECT KeyWord, YearMonth, Brand, n AS listings, Price AS brand_median FROM rb WHERE rn = (n - 1) // 2 + 1),
+rk AS (SELECT KeyWord, YearMonth, Price,
+              row_number() OVER (PARTITION BY KeyWord, YearMonth ORDER BY Price) AS rn,
+              count(*) OVER (PARTITION BY KeyWord, YearMonth) AS n FROM listings),
+k AS (SELECT KeyWord, YearMonth, Price AS keyword_median FROM rk WHERE rn = (n - 1) // 2 + 1)
+SELECT b.KeyWord, b.YearMonth, b.Brand, b.listings, b.brand_median, k.keyword_median,
+       CAST(b.brand_median AS DOUBLE) / NULLIF(k.keyword_median, 0) * 100 AS relative_price
+FROM b JOIN k ON k.KeyWord = b.KeyWord AND k.YearMonth = b.YearMonth
+"""

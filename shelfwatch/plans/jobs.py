@@ -284,6 +284,11 @@ def keyword_month_price_stats_job(spark: SparkSession, d: str) -> DataFrame:
     return reports.keyword_month_price_stats(_listings(spark, d))
 
 
+def brand_price_position_job(spark: SparkSession, d: str) -> DataFrame:
+    """Each brand's median price against its keyword's median, per month."""
+    return reports.brand_price_position(_listings(spark, d))
+
+
 def approx_price_quartiles_job(spark: SparkSession, d: str) -> DataFrame:
     """Approximate price quartiles per keyword over the stored history."""
     return reports.approx_price_quartiles(_t(spark, d, "sku_history"), _t(spark, d, "sku_catalog"))
