@@ -25,7 +25,10 @@ ORDER = 4
 #: language has at most one in this many of them, however large the corpus.
 RAREST = 1e-7
 UNKNOWN = "und"
-REMEMBERED = 400_000
+#: Words that a worker remembers before it starts afresh.
+REMEMBERED = 300_000
+#: Texts that a worker has as lists of words at a time.
+TEXTS_AT_ONCE = 200
 
 
 def letter_groups(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -148,21 +151,22 @@ def closest_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
         place: dict[str, int] = {}
         costs = np.zeros((0, len(names)))
         for batch in batches:
-            texts = [WORD.findall((t.as_py() or "").lower()) for t in batch.column("text")]
-            if len(place) > REMEMBERED:
-                place, costs = {}, costs[:0]
-            if names and (new := list(set().union(*texts).difference(place))):
-                place.update(zip(new, range(len(place), len(place) + len(new))))
-                costs = np.concatenate([costs, models.costs(new)])
             found: list[tuple[str, float | None, float]] = []
-            for words in texts:
-                if not words or not names:
-                    found.append((UNKNOWN, None, 0.0))
-                    continue
-                letters = sum(map(len, words)) + len(words)
-                bits = costs[np.fromiter(map(place.__getitem__, words), int, len(words))].sum(0) / letters
-                best = int(bits.argmin())
-                found.append((names[best], float(bits[best]), float(1 / np.exp2(8 * (bits[best] - bits)).sum())))
+            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                texts = [WORD.findall((t.as_py() or "").lower()) for t in batch.column("text").slice(start, TEXTS_AT_ONCE)]
+                if len(place) > REMEMBERED:
+                    place, costs = {}, costs[:0]
+                if names and (new := list(set().union(*texts).difference(place))):
+                    place.update(zip(new, range(len(place), len(place) + len(new))))
+                    costs = np.concatenate([costs, models.costs(new)])
+                for words in texts:
+                    if not words or not names:
+                        found.append((UNKNOWN, None, 0.0))
+                        continue
+                    letters = sum(map(len, words)) + len(words)
+                    bits = costs[np.fromiter(map(place.__getitem__, words), int, len(words))].sum(0) / letters
+                    best = int(bits.argmin())
+                    found.append((names[best], float(bits[best]), float(1 / np.exp2(8 * (bits[best] - bits)).sum())))
             columns = list(zip(*found)) or [()] * 3
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, *(pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.float64(), pa.float64())))],
