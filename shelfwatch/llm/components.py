@@ -32,11 +32,11 @@ def smallest_reachable(n: int, left: np.ndarray, right: np.ndarray) -> np.ndarra
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """``(id, component)`` for every id in ``links(a, b)`` that is linked to
-    another; ``component`` is the smallest id reachable.
+    """``(id, component)`` for every id in ``links(a, b)`` that reaches a smaller
+    one; ``component`` is the smallest id reachable.
 
-    Links with a null end or equal ends are ignored; repeats count once.  An
-    id without links is its own component and is not listed.
+    Links with a null end or equal ends are ignored; repeats count once.  An id
+    that is its own component is not listed.
     """
     high, low = F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
     edges = saved(links.filter("a != b").select(high, low).distinct(), "links")

@@ -163,11 +163,12 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE
     load, truth = fit["load"].to_numpy(float), fit["toxic"].to_numpy(float)
     weight = np.where(truth == 1, 0.5 / truth.sum(), 0.5 / (1 - truth).sum())
     features, curve = np.stack([np.ones_like(load), load], 1), np.array([-3.0, 1.0])
-    for _ in range(50):  # Newton's method for a logistic curve, held back by a small penalty
+    for _ in range(100):  # Newton's method in short steps for a logistic curve with a small penalty
         chance = 1 / (1 + np.exp(-np.clip(features @ curve, -30, 30)))
         slope = features.T @ (weight * (chance - truth)) + 1e-3 * curve
         bend = (features * (weight * chance * (1 - chance))[:, None]).T @ features + 1e-3 * np.eye(2)
-        curve = curve - np.linalg.solve(bend, slope)
+        step = np.linalg.solve(bend, slope)
+        curve = curve - step / max(1.0, float(np.linalg.norm(step)))
     model.intercept, model.slope = float(curve[0]), float(max(curve[1], 0.0))
     return model
 
