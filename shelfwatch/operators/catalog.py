@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions import couple_rating_nulls
-from shelfwatch.operators.keys import dense_rank_ids, lowest_id_per_key, max_id
+from shelfwatch.operators.keys import absent, dense_rank_ids, lowest_id_per_key, max_id
 from shelfwatch.operators.normalize import LISTINGS_CTE_SQL
 from shelfwatch.schemas import LISTING_COLUMNS
 
@@ -91,10 +91,9 @@ def _base(table: DataFrame, id_base: Column | int | None) -> Column:
 def new_brands(listings: DataFrame, brand: DataFrame, id_base: Column | int | None = None) -> DataFrame:
     """Brand rows to insert: names absent from the brand table, numbered after
     its maximum id by (first delivery batch, earliest Created in it, Brand)."""
-    fresh = (with_batch(listings).select("Brand", "batch_id", "Created")
-             .join(brand.select("Brand"), "Brand", "left_anti")
-             .groupBy("Brand").agg(F.min(F.struct("batch_id", "Created")).alias("_f"))
-             .select("Brand", "_f.batch_id", "_f.Created"))
+    first = (with_batch(listings).groupBy("Brand")
+             .agg(F.min(F.struct("batch_id", "Created")).alias("_f")))
+    fresh = absent(first, brand, "Brand").select("Brand", "_f.batch_id", "_f.Created")
     return (dense_rank_ids(fresh, ["batch_id", "Created", "Brand"], base=_base(brand, id_base))
             .select("id", "Brand", "batch_id"))
 
@@ -112,11 +111,9 @@ def new_skus(listings: DataFrame, sku: DataFrame, brand_after: DataFrame,
     with the smallest (Created, KeyWord, Brand, Product, url, img_url,
     BaseSize, source); ``fk_brand_id`` is the lowest id of that exact brand
     name in ``brand_after`` (the brand table once the batch's brands are in)."""
-    first = (with_batch(listings)
-             .join(sku.select("SKU_ID"), "SKU_ID", "left_anti")
-             .groupBy("SKU_ID")
-             .agg(F.min(F.struct("batch_id", *SKU_FIRST_ROW_ORDER)).alias("_r"))
-             .select("SKU_ID", "_r.*"))
+    first = (with_batch(listings).groupBy("SKU_ID")
+             .agg(F.min(F.struct("batch_id", *SKU_FIRST_ROW_ORDER)).alias("_r")))
+    first = absent(first, sku, "SKU_ID").select("SKU_ID", "_r.*")
     with_brand = first.join(lowest_id_per_key(brand_after, "Brand", alias="fk_brand_id"), "Brand", "left")
     ids = dense_rank_ids(with_brand, ["batch_id", "Created", "SKU_ID"], base=_base(sku, id_base))
     return ids.select("id", "fk_brand_id", "SKU_ID", "KeyWord", "Product", "url", "img_url",

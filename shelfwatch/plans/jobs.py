@@ -220,13 +220,16 @@ def market_share_job(spark: SparkSession, d: str,
                      report_table: str | None = None) -> DataFrame:
     """Each SKU's share of its keyword's revenue index over the stored
     catalog.  The run is appended to the Parquet report table
-    ``report_table`` (a new one below the scratch folder by default) and
-    returned as read back from it."""
+    ``report_table`` (a new one below the scratch folder by default), unless
+    it holds a run of that time already, and returned as read back from it."""
     stamp = reports.run_time(catalog_run_time(spark, d) if run_ts is None else run_ts)
     run = reports.market_share(_t(spark, d, "sku_catalog"), _t(spark, d, "sku_ratings"),
                                _t(spark, d, "sku_prices"), stamp)
     target = report_table or fresh_dir(spark, "market_share")
-    append_table(run, target)
+    append_table(run.limit(0), target)
+    stored = spark.read.schema(MARKET_SHARE).parquet(target).filter(F.col("Created") == stamp)
+    if stored.isEmpty():
+        append_table(run, target)
     return spark.read.schema(MARKET_SHARE).parquet(target).filter(F.col("Created") == stamp)
 
 
@@ -460,12 +463,26 @@ def _new_store(spark: SparkSession, d: str) -> CatalogStore:
     return CatalogStore(spark, fresh_dir(spark, "catalog"), base=read_catalog(spark, d))
 
 
+def stored_view(store: CatalogStore) -> DataFrame:
+    """One row per SKU of the committed catalog, written once and read back.
+
+    ``sku_id`` and ``SKU_ID`` differ only in case.  The result belongs to a
+    session of its own that tells them apart, so it can be written as it is.
+    """
+    view = store.read().view()
+    path = fresh_dir(store.spark, "catalog_view")
+    view.toDF(*[f"c{k}" for k in range(len(view.columns))]).write.parquet(path)
+    session = store.spark.newSession()
+    session.conf.set("spark.sql.caseSensitive", "true")
+    return session.read.parquet(path).toDF(*view.columns)
+
+
 def load_catalog_job(spark: SparkSession, d: str) -> DataFrame:
     """Fold every raw listing record, batch by batch in batch_id order, into a
     copy of the stored catalog; returns one row per SKU after the load."""
     store = _new_store(spark, d)
     store.load_raw(_raw(spark, d))
-    return store.read().view()
+    return stored_view(store)
 
 
 # Delivery batch id under which extracted page records are loaded.
@@ -484,7 +501,7 @@ def pages_to_catalog_job(spark: SparkSession, d: str) -> DataFrame:
                        side_tables={"page_flags": extract.capture_quality_parsed(parsed)})
     finally:
         parsed.unpersist()
-    return store.read().view()
+    return stored_view(store)
 
 
 def replay_batch_idempotent_job(spark: SparkSession, d: str) -> DataFrame:
@@ -519,4 +536,4 @@ def stream_page_extraction_job(spark: SparkSession, d: str) -> DataFrame:
     """Stream the stored result pages through extraction into a record sink."""
     base = fresh_dir(spark, "page_stream")
     return catalog_stream.stream_page_extraction(
-        spark, d, f"{base}/records", f"{base}/checkpoint", file_glob="result_pages.parquet")
+        spark, table_path(d, "result_pages"), f"{base}/records", f"{base}/checkpoint")

@@ -6,11 +6,13 @@ import datetime as dt
 import os
 from collections import Counter
 
-from compare import _norm
+import pytest
+from compare import _norm, data_dir
 from pages import render_page
 from pyspark.sql import functions as F
 
 from shelfwatch.operators import extract, reports
+from shelfwatch.plans import jobs
 from shelfwatch.plans.catalog_load import load_raw
 from shelfwatch.schemas import RAW_LISTINGS, RESULT_PAGES
 from shelfwatch.session import fresh_dir
@@ -61,11 +63,64 @@ def test_store_equals_pure_fold(spark):
     store.load_raw(raw.filter("batch_id <= 2"))
     store.load_raw(raw.filter("batch_id = 3"))
     assert _rows(store.read().view()) == _rows(load_raw(empty_catalog(spark), raw).view())
-    assert store.read(before=3).history.count() == 5
-    rejected = store.read_table("rejected_records", 2).collect()
+    assert store.read(before=2).history.count() == 5
+    rejected = store.read_table("rejected_records", 1).collect()
     assert [(r.batch_id, r.SKU_ID, r.Price, r.reason) for r in rejected] == [(1, "B1", "bad", "price")]
 
 
+def test_wider_reload_is_refused_and_late_lower_batch_is_kept(spark):
+    store = CatalogStore(spark, fresh_dir(spark, "late"))
+    raw = _raw(spark, ROWS)
+    store.load_raw(raw.filter("batch_id in (1, 3)"))
+    with pytest.raises(ValueError, match="already in load 1"):
+        store.load_raw(raw)
+    assert store.load_raw(raw.filter("batch_id = 2")) == 2
+    catalog = store.read()
+    assert catalog.history.count() == len(ROWS) - 1
+    skus = [(r.id, r.SKU_ID) for r in catalog.sku.collect()]
+    assert len({i for i, _ in skus}) == len(skus) == 4
+    assert {r.SKU_ID for r in catalog.prices.collect()} == {s for _, s in skus}
+    # An earlier load again changes nothing.
+    assert store.load_raw(raw.filter("batch_id in (1, 3)")) == 1
+    assert store.read().history.count() == len(ROWS) - 1
+
+
+def test_empty_load_keeps_its_side_tables(spark):
+    store = CatalogStore(spark, fresh_dir(spark, "empty"))
+    store.load_raw(_raw(spark, []), side_tables={"page_flags": spark.range(3)})
+    assert store.read_table("page_flags").count() == 3
+    assert store.read().history.count() == 0
+
+
+def test_delivery_in_several_files_arrives_whole(spark):
+    base = fresh_dir(spark, "parts")
+    store = CatalogStore(spark, f"{base}/store")
+    _raw(spark, ROWS).repartition(5).write.parquet(f"{base}/landing/d1")
+    catalog_stream.stream_catalog_load(spark, f"{base}/landing", store, f"{base}/checkpoint")
+    assert _rows(store.read().view()) == _rows(load_raw(empty_catalog(spark), _raw(spark, ROWS)).view())
+    one_by_one = CatalogStore(spark, f"{base}/other")
+    catalog_stream.stream_catalog_load(spark, f"{base}/landing", one_by_one, f"{base}/again", max_files_per_trigger=2)
+    assert one_by_one.read().history.count() == len(ROWS) - 1
+
+
+def test_catalog_view_can_be_written_from_a_default_session(spark):
+    store = CatalogStore(spark, fresh_dir(spark, "view"))
+    store.load_raw(_raw(spark, ROWS))
+    path = fresh_dir(spark, "view-out")
+    view = jobs.stored_view(store)
+    view.write.parquet(path)
+    assert spark.conf.get("spark.sql.caseSensitive") == "false"
+    back = view.sparkSession.read.parquet(path)
+    assert {"sku_id", "SKU_ID"} <= set(back.columns) and back.select("sku_id", "SKU_ID").count() == 4
+
+
+def test_market_share_run_is_stored_once(spark):
+    folder, table = data_dir("sf0.001"), fresh_dir(spark, "report")
+    first = jobs.market_share_job(spark, folder, report_table=table).count()
+    again = jobs.market_share_job(spark, folder, report_table=table)
+    assert again.count() == first == again.select("SKU_ID", "Price").distinct().count()
+
+
 def test_stream_survives_restart_and_replay(spark):
     base = fresh_dir(spark, "stream")
     landing, checkpoint = f"{base}/landing", f"{base}/checkpoint"
@@ -73,16 +128,16 @@ def test_stream_survives_restart_and_replay(spark):
     _deliver(spark, [r for r in ROWS if r[0] == 1], landing, "d1")
     _deliver(spark, [r for r in ROWS if r[0] == 2], landing, "d2")
     catalog_stream.stream_catalog_load(spark, landing, store, checkpoint)
-    assert store.last_committed() == 2
+    assert store.last_committed() == 1
     # A stop after the catalog commit but before the stream's own commit:
-    # the restarted stream replays delivery 2, which must change nothing.
-    for name in ("1", ".1.crc"):
+    # the restarted stream replays its first micro-batch, which must change nothing.
+    for name in ("0", ".0.crc"):
         path = os.path.join(checkpoint, "commits", name)
         if os.path.exists(path):
             os.remove(path)
     _deliver(spark, [r for r in ROWS if r[0] == 3], landing, "d3")
     catalog_stream.stream_catalog_load(spark, landing, store, checkpoint)
-    assert store.last_committed() == 3
+    assert store.last_committed() == 2
     expected = load_raw(empty_catalog(spark), _raw(spark, ROWS))
     assert _rows(store.read().view()) == _rows(expected.view())
     assert store.read().history.count() == len(ROWS) - 1
@@ -110,6 +165,8 @@ def test_page_stream_equals_batch_extraction(spark):
     first = [(1, "riz", 0, t, render_page(["A"], [card, dict(card, sku="S2")])), (2, "riz", 0, t, None)]
     second = [(3, "thé", 0, t, render_page(["B"], [card]))]
     spark.createDataFrame(first, RESULT_PAGES).coalesce(1).write.parquet(f"{folder}/p1")
+    both = f"{base}/result_pages.parquet"
+    spark.createDataFrame(first + second, RESULT_PAGES).repartition(3).write.parquet(both)
     sink, checkpoint = f"{base}/sink", f"{base}/checkpoint"
     catalog_stream.stream_page_extraction(spark, folder, sink, checkpoint)
     spark.createDataFrame(second, RESULT_PAGES).coalesce(1).write.parquet(f"{folder}/p2")
@@ -117,3 +174,7 @@ def test_page_stream_equals_batch_extraction(spark):
     batch = extract.assemble_listings(spark.createDataFrame(first + second, RESULT_PAGES))
     assert _rows(out) == _rows(batch)
     assert out.count() == 3
+    # A table stored as a folder of parts, and as one file.
+    assert _rows(jobs.stream_page_extraction_job(spark, base)) == _rows(batch)
+    whole = jobs.stream_page_extraction_job(spark, data_dir("sf0.001"))
+    assert _rows(whole) == _rows(jobs.assemble_listings_job(spark, data_dir("sf0.001")).select(*whole.columns))
