@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 from compare import data_dir
+from pyspark.sql import functions as F
 
+from shelfwatch.operators.keys import absent
 from shelfwatch.plans import jobs
 
 PYTHON_NODES = ("PythonUDF", "ArrowEvalPython", "BatchEvalPython", "MapInArrow", "MapInPandas",
@@ -45,3 +47,18 @@ def test_keyword_totals_are_not_a_window(spark):
 def test_price_tiles_are_broadcast(spark):
     plan = _plan(jobs.price_bands_job(spark, data_dir("sf0.001")))
     assert "BroadcastExchange" in plan
+
+
+def test_listings_are_grouped_before_they_meet_stored_keys(spark):
+    """A frequent SKU or brand must not be shuffled row by row to one task."""
+    folder = data_dir("sf0.001")
+    raw, sku = jobs.read_table(spark, folder, "raw_listings"), jobs.read_table(spark, folder, "sku_catalog")
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        first = raw.groupBy("SKU_ID").agg(F.min("Create").alias("first"))
+        plan = _plan(absent(first, sku, "SKU_ID"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    join, shuffle, partial = (plan.index(x) for x in ("SortMergeJoin", "Exchange", "partial_min"))
+    assert join < shuffle < partial and "LeftAnti" not in plan
