@@ -39,7 +39,10 @@ def ingest_raw_records(spark: SparkSession, path: str, fmt: str = "parquet",
     if fmt == "json":
         reader = reader.option("mode", "PERMISSIVE")
     elif fmt == "csv":
-        reader = reader.option("header", "true")
+        # A schema would match columns by position, so the header is read first.
+        found = spark.read.option("header", "true").csv(path)
+        return found.select(*[(F.col(f"`{f.name}`") if f.name in found.columns else F.lit(None))
+                              .cast(f.dataType).alias(f.name) for f in schema])
     return reader.format(fmt).load(path)
 
 

@@ -86,3 +86,11 @@ def test_rejected_rows_from_the_typing_pass(spark):
     direct = validate_listings(raw)
     assert one_pass.columns == direct.columns
     assert one_pass.exceptAll(direct).count() == 0 and direct.exceptAll(one_pass).count() == 0
+
+
+def test_csv_columns_are_matched_by_header(spark):
+    path = fresh_dir(spark, "csv")
+    spark.createDataFrame([("A1", 7, "riz", "x")], "SKU_ID string, batch_id long, KeyWord string, other string").write.option(
+        "header", "true").csv(path)
+    row = ingest_raw_records(spark, path, "csv").first()
+    assert (row.SKU_ID, row.batch_id, row.KeyWord, row.Price) == ("A1", 7, "riz", None)
