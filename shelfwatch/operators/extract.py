@@ -10,7 +10,7 @@ array, so per-page counts use array functions and need no shuffle, and
 from __future__ import annotations
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.functions import edge_trim, format_snapshot_time
@@ -171,6 +171,22 @@ def capture_quality_parsed(parsed: DataFrame) -> DataFrame:
     )
 
 
+def sponsored_card_share(pages: DataFrame) -> DataFrame:
+    """Per keyword: its cards, those of SKUs that have cards under more than half
+    of all keywords, and their percentage.  Keywords without cards stay."""
+    keywords = pages.groupBy("KeyWord").agg(F.count(F.lit(1)).alias("_pages"))
+    half = pages.select(F.count_distinct("KeyWord") / 2).scalar()
+    per_sku = (card_rows(parse_pages(pages.select("KeyWord", "html"))).groupBy("KeyWord", "SKU_ID")
+               .agg(F.count(F.lit(1)).alias("_n")))
+    # One row per keyword and SKU is left, so a SKU's window holds no more rows than there are keywords.
+    sponsored = F.col("SKU_ID").isNotNull() & (F.count(F.lit(1)).over(Window.partitionBy("SKU_ID")) > half)
+    cards = (per_sku.withColumn("_sponsored", sponsored).groupBy("KeyWord")
+             .agg(F.sum("_n").alias("cards"), F.sum(F.when(F.col("_sponsored"), F.col("_n"))).alias("sponsored_cards")))
+    counts = [F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in ("cards", "sponsored_cards")]
+    return (keywords.join(cards, "KeyWord", "left").select("KeyWord", *counts)
+            .withColumn("share", F.try_divide(F.col("sponsored_cards") * 100.0, F.col("cards"))))
+
+
 def dedupe_page_captures(pages: DataFrame) -> DataFrame:
     """Per page, the smallest page_id of its capture: pages with equal
     keyword, brand index, capture time and html (NULL equal to NULL) are one

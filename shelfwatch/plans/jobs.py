@@ -24,7 +24,18 @@ from shelfwatch.functions import (
     review_count_rejected,
 )
 from shelfwatch.operators import catalog as cat
-from shelfwatch.operators import extract, history, integrity, keys, normalize, reports
+from shelfwatch.operators import (
+    extract,
+    history,
+    integrity,
+    keys,
+    load_audit,
+    normalize,
+    price_checks,
+    promotions,
+    repair,
+    reports,
+)
 from shelfwatch.plans.catalog_load import read_catalog
 from shelfwatch.schemas import MARKET_SHARE
 from shelfwatch.session import fresh_dir
@@ -373,6 +384,11 @@ def capture_quality_report_job(spark: SparkSession, d: str) -> DataFrame:
     return extract.capture_quality_report(_pages(spark, d))
 
 
+def sponsored_card_share_job(spark: SparkSession, d: str) -> DataFrame:
+    """Share of each keyword's cards taken by SKUs shown under most keywords."""
+    return extract.sponsored_card_share(_pages(spark, d))
+
+
 def dedupe_page_captures_job(spark: SparkSession, d: str) -> DataFrame:
     """Pages stored more than once, with the capture each one keeps."""
     return extract.dedupe_page_captures(_pages(spark, d))
@@ -456,8 +472,46 @@ def catalog_integrity_check_job(spark: SparkSession, d: str) -> DataFrame:
         _t(spark, d, "sku_ratings"), _history(spark, d))
 
 
+def promotion_periods_job(spark: SparkSession, d: str, max_days: int = promotions.MAX_DAYS) -> DataFrame:
+    """Temporary price cuts in history, from the fall to the return."""
+    return promotions.promotion_periods(_history(spark, d), max_days)
+
+
+# -------------------------------------------------------- prices and loads
+
+def unit_price_ranking_job(spark: SparkSession, d: str) -> DataFrame:
+    """Stored prices per kilogram or litre, ranked within their keyword."""
+    return price_checks.unit_price_ranking(_t(spark, d, "sku_catalog"), _t(spark, d, "sku_prices"))
+
+
+def suspect_prices_job(spark: SparkSession, d: str, factor: float = price_checks.SUSPECT_FACTOR) -> DataFrame:
+    """Valid listings priced far from the SKU's usual price."""
+    return price_checks.suspect_prices(_raw(spark, d), _history(spark, d), factor)
+
+
+def load_price_alerts_job(spark: SparkSession, d: str, percent: float = load_audit.ALERT_PERCENT) -> DataFrame:
+    """SKUs whose stored price a delivery batch moves by more than ``percent``."""
+    return load_audit.load_price_alerts(_raw(spark, d), _t(spark, d, "sku_prices"), percent)
+
+
+def load_report_job(spark: SparkSession, d: str) -> DataFrame:
+    """What loading each delivery batch does to the stored catalog."""
+    return load_audit.load_report(_raw(spark, d), _t(spark, d, "brand_catalog"), _t(spark, d, "sku_catalog"),
+                                  _t(spark, d, "sku_prices"), _t(spark, d, "sku_ratings"))
+
+
 # ------------------------------------------------------- stored catalog jobs
 
+def repair_catalog_job(spark: SparkSession, d: str, target: str | None = None) -> DataFrame:
+    """Write the catalog with every brand and SKU once to the table folder
+    ``target`` (a new one below the scratch folder by default); returns one row
+    per SKU of the written tables."""
+    target = target or fresh_dir(spark, "repaired_catalog")
+    for name, rows in repair.repaired_tables(read_catalog(spark, d).tables()).items():
+        rows.write.parquet(table_path(target, name))
+    return repair.repair_summary(_t(spark, d, "sku_catalog"), read_catalog(spark, target).tables())
+
+
 def _new_store(spark: SparkSession, d: str) -> CatalogStore:
     """A fresh store folder whose base is the folder's stored catalog."""
     return CatalogStore(spark, fresh_dir(spark, "catalog"), base=read_catalog(spark, d))
