@@ -41,7 +41,7 @@ def previous_in_order(df: DataFrame, key: str, order_cols: list[str], values: li
     """Add ``_prev``: the struct of ``values`` of the previous row of the same
     ``key`` by ``order_cols`` (the next row when ``descending``), or NULL.
 
-    ``slice_col`` must not decrease along the order (a day of the order time,
+    ``slice_col`` must not decrease along the order (an hour of the order time,
     for example); it splits each key's rows into slices that are ordered
     independently.
     """
@@ -60,15 +60,15 @@ def previous_in_order(df: DataFrame, key: str, order_cols: list[str], values: li
             .drop("_carry"))
 
 
-def _day(c: str) -> Column:
-    return F.to_date(F.col(c))
+def _hour(c: str) -> Column:
+    return F.date_trunc("hour", F.col(c))
 
 
 def price_change_events(history: DataFrame) -> DataFrame:
     """Every observation whose price differs from the SKU's previous
     observation by (created, id), with the relative change in percent."""
     h = history.select("SKU_ID", "created", "id", "historical_price")
-    p = previous_in_order(h, "SKU_ID", ["created", "id"], ["historical_price"], _day("created"))
+    p = previous_in_order(h, "SKU_ID", ["created", "id"], ["historical_price"], _hour("created"))
     old = F.col("_prev.historical_price")
     return (p.filter(old.isNotNull() & (old != F.col("historical_price")))
             .select("SKU_ID", "created", old.alias("old_price"),
@@ -82,7 +82,7 @@ def price_validity_intervals(history: DataFrame) -> DataFrame:
     first observation time, the next run's first time (NULL for the last run)
     and the number of observations."""
     h = history.select("SKU_ID", "created", "id", "historical_price")
-    p = previous_in_order(h, "SKU_ID", ["created", "id"], ["historical_price"], _day("created"))
+    p = previous_in_order(h, "SKU_ID", ["created", "id"], ["historical_price"], _hour("created"))
     starts = F.when(p["_prev"].isNull() | (F.col("_prev.historical_price") != F.col("historical_price")),
                     F.struct("created", "id"))
     p = p.withColumn("_start_here", starts)
@@ -100,7 +100,7 @@ def price_validity_intervals(history: DataFrame) -> DataFrame:
                  .select("SKU_ID", "Price", F.col("_start.created").alias("valid_from"),
                          F.col("_start.id").alias("_start_id"), "observations"))
     nxt = previous_in_order(intervals, "SKU_ID", ["valid_from", "_start_id"], ["valid_from"],
-                            _day("valid_from"), descending=True)
+                            _hour("valid_from"), descending=True)
     return nxt.select("SKU_ID", "Price", "valid_from", F.col("_prev.valid_from").alias("valid_to"),
                       "observations")
 

@@ -10,6 +10,7 @@ has one row per capture time, however often the SKU was observed then.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,7 +30,7 @@ def promotion_periods(history: DataFrame, max_days: int = MAX_DAYS) -> DataFrame
     """
     times = history.groupBy("SKU_ID", "created").agg(
         F.max("historical_price").alias("price"), F.count(F.lit(1)).alias("rows"))
-    times = previous_in_order(times, "SKU_ID", ["created"], ["price"], F.to_date("created"))
+    times = previous_in_order(times, "SKU_ID", ["created"], ["price"], F.date_trunc("hour", "created"))
     period = F.floor(F.unix_date(F.to_date("created")) / F.lit(max_days))
     point = F.struct("created", "price", F.coalesce("_prev.price", "price").alias("before"), "rows",
                      (F.col("period") == period).alias("own"))
@@ -39,7 +40,7 @@ def promotion_periods(history: DataFrame, max_days: int = MAX_DAYS) -> DataFrame
               .select("SKU_ID", "points"))
     longest = max_days * 24 * 3600 * 1_000_000
 
-    def cuts(points: list[tuple[int, int, int, int, bool]]) -> Iterator[tuple[int, ...]]:
+    def cuts(points: Iterable[tuple[int, int, int, int, bool]]) -> Iterator[tuple[int, ...]]:
         still_open, ended, seen = [], [], 0
         for time, price, before, rows, own in points:
             while still_open and still_open[-1]["regular"] <= price:
@@ -61,15 +62,16 @@ def promotion_periods(history: DataFrame, max_days: int = MAX_DAYS) -> DataFrame
                     yield tuple(cut)
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        types = (pa.timestamp("us"), pa.timestamp("us"), pa.int32(), pa.int32(), pa.int64())
+        types = (pa.string(), pa.timestamp("us"), pa.timestamp("us"), pa.int32(), pa.int32(), pa.int64())
         names = ["SKU_ID", "starts_at", "ends_at", "regular_price", "promo_price", "observations"]
         for batch in batches:
-            for sku, points in zip(batch.column(0), batch.column(1)):
-                time, *others = points.values.flatten()
-                found = list(cuts(zip(time.cast(pa.int64()).to_pylist(), *(c.to_pylist() for c in others))))
-                if found:
-                    columns = [pa.array(c, t) for c, t in zip(zip(*found), types)]
-                    yield pa.RecordBatch.from_arrays([pa.array([sku.as_py()] * len(found), pa.string()), *columns], names)
+            skus, groups = batch.columns
+            time, *others = groups.flatten().flatten()
+            points = zip(time.cast(pa.int64()).to_pylist(), *(c.to_pylist() for c in others))
+            found = [(sku, *cut) for sku, size in zip(skus.to_pylist(), groups.value_lengths().to_pylist())
+                     for cut in cuts(list(islice(points, size)))]
+            columns = zip(*found) if found else [()] * len(types)
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
     found = groups.mapInArrow(find, "SKU_ID string, starts_at timestamp_ntz, ends_at timestamp_ntz, "
                                     "regular_price int, promo_price int, observations bigint")

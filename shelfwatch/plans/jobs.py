@@ -180,37 +180,38 @@ def couple_rating_nulls_job(spark: SparkSession, d: str) -> DataFrame:
 
 # ----------------------------------------------------------- single loads
 
-def load_brands_job(spark: SparkSession, d: str) -> DataFrame:
-    """The brand table after loading all valid listings as one batch."""
-    return cat.load_brands(_listings(spark, d), _t(spark, d, "brand_catalog"))
+def _after_load(spark: SparkSession, d: str, name: str) -> DataFrame:
+    """One catalog table, read back after all valid listings were loaded as one
+    batch into a copy of the stored catalog.  The loads go together, because
+    prices, ratings and history refer to the brands and SKUs that the batch adds."""
+    store = _new_store(spark, d)
+    store.load(_listings(spark, d))
+    return store.read().tables()[name]
 
 
-def _skus_after(spark: SparkSession, d: str, listings: DataFrame) -> DataFrame:
-    brands = cat.load_brands(listings, _t(spark, d, "brand_catalog"))
-    return cat.load_skus(listings, _t(spark, d, "sku_catalog"), brands)
+def load_brands_job(spark: SparkSession, d: str) -> DataFrame:
+    """The brand table after loading all valid listings as one batch."""
+    return _after_load(spark, d, "brand_catalog")
 
 
 def load_skus_job(spark: SparkSession, d: str) -> DataFrame:
     """The SKU table after loading all valid listings as one batch."""
-    return _skus_after(spark, d, _listings(spark, d))
+    return _after_load(spark, d, "sku_catalog")
 
 
 def upsert_prices_job(spark: SparkSession, d: str) -> DataFrame:
     """The price table after upserting all valid listings as one batch."""
-    listings = _listings(spark, d)
-    return cat.upsert_prices(listings, _t(spark, d, "sku_prices"), _skus_after(spark, d, listings))
+    return _after_load(spark, d, "sku_prices")
 
 
 def upsert_ratings_job(spark: SparkSession, d: str) -> DataFrame:
     """The ratings table after upserting all valid listings as one batch."""
-    listings = _listings(spark, d)
-    return cat.upsert_ratings(listings, _t(spark, d, "sku_ratings"), _skus_after(spark, d, listings))
+    return _after_load(spark, d, "sku_ratings")
 
 
 def append_history_job(spark: SparkSession, d: str) -> DataFrame:
-    """The history after appending all valid listings as one batch."""
-    listings = _listings(spark, d)
-    return cat.append_history(listings, _t(spark, d, "sku_history"), _skus_after(spark, d, listings))
+    """The history, stored by month, after appending all valid listings as one batch."""
+    return _after_load(spark, d, "sku_history")
 
 
 # ------------------------------------------------------------------ reports
@@ -572,8 +573,9 @@ def replay_batch_idempotent_job(spark: SparkSession, d: str) -> DataFrame:
 
 
 def catalog_scan_job(spark: SparkSession, d: str) -> DataFrame:
-    """The stored SKU table read with its declared types."""
-    return read_catalog_table(spark, table_path(d, "sku_catalog"), "sku_catalog")
+    """The stored SKU table read with its declared types, in ranges of its ids."""
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return read_catalog_table(spark, table_path(d, "sku_catalog"), "sku_catalog", ranges)
 
 
 def catalog_append_job(spark: SparkSession, d: str) -> DataFrame:

@@ -8,12 +8,17 @@ from pyspark.sql import functions as F
 from shelfwatch.schemas import TABLE_SCHEMAS
 
 
-def read_catalog_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a whole catalog table from Parquet with its declared types; the
-    scan is split across tasks by file and row group."""
+def read_catalog_table(spark: SparkSession, path: str, name: str, ranges: int | None = None) -> DataFrame:
+    """Read a whole catalog table from Parquet with its declared types.
+
+    The scan is split across tasks by file and row group.  With ``ranges`` the
+    rows come in that many partitions by ranges of ``id``, as a database read
+    delivers them, at the cost of a shuffle.
+    """
     schema = TABLE_SCHEMAS[name]
-    return spark.read.schema(schema).parquet(path).select(
+    rows = spark.read.schema(schema).parquet(path).select(
         *[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    return rows if ranges is None else rows.repartitionByRange(ranges, "id")
 
 
 def append_table(df: DataFrame, path: str) -> None:

@@ -74,7 +74,7 @@ def test_price_intervals_match_a_plain_scan(observations):
 def test_next_in_order(spark, observations):
     df, rows = observations
     nxt = history.previous_in_order(df.select("SKU_ID", "created", "id"), "SKU_ID", ["created", "id"], ["id"],
-                                    history._day("created"), descending=True)
+                                    history._hour("created"), descending=True)
     got = {r.id: (r._prev.id if r._prev else None) for r in nxt.collect()}
     for seq in _ordered(rows).values():
         for a, b in zip(seq, seq[1:] + [None]):
