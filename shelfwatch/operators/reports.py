@@ -106,6 +106,27 @@ def price_quartile(listings: DataFrame, tile_by: tuple[str, ...] = ("Product", "
     return listings.withColumn("Partition", F.ntile(4).over(w))
 
 
+def _tile_bands(listings: DataFrame, tile_by: tuple[str, ...], stats_by: tuple[str, ...]) -> DataFrame:
+    """One row per ``stats_by`` values and tile number with the band that
+    :func:`price_bands` gives its rows, and its lowest and highest price."""
+    if set(stats_by) <= set(tile_by):
+        # Rows of equal price can trade places without changing a band, so only the price is sorted.
+        narrow = listings.select(*tile_by, "Price")
+        tiled = narrow.withColumn("Partition", F.ntile(4).over(Window.partitionBy(*tile_by).orderBy("Price")))
+    else:
+        tiled = price_quartile(listings, tile_by)
+    tiles = (tiled.groupBy(*stats_by, "Partition")
+             .agg(F.min("Price").alias("MinPrice"), F.max("Price").alias("MaxPrice"),
+                  F.count(F.lit(1)).alias("TotalProductsInRange"),
+                  F.sum(F.col("Price").cast("bigint")).alias("_sum"))
+             .withColumn("PriceRange", price_range_label("MinPrice", "MaxPrice")))
+    total, rows = F.col("_sum"), F.col("TotalProductsInRange")
+    if not stats_by:
+        label = Window.partitionBy("PriceRange")
+        total, rows = F.sum(total).over(label), F.sum(rows).over(label)
+    return tiles.withColumn("AveragePriceInRange", total.cast("double") / rows).drop("_sum")
+
+
 def price_bands(listings: DataFrame, tile_by: tuple[str, ...] = ("Product", "Created"),
                 stats_by: tuple[str, ...] = ()) -> DataFrame:
     """Listings with their price quartile and the tile's price band.
@@ -118,26 +139,10 @@ def price_bands(listings: DataFrame, tile_by: tuple[str, ...] = ("Product", "Cre
     band is computed per those columns and tile, and the average is that
     tile's own mean.
     """
-    tiled = price_quartile(listings, tile_by)
-    keys = [*stats_by, "Partition"]
-    tiles = (tiled.groupBy(*keys)
-             .agg(F.min("Price").alias("_lo"), F.max("Price").alias("_hi"),
-                  F.count(F.lit(1)).alias("TotalProductsInRange"),
-                  F.sum(F.col("Price").cast("bigint")).alias("_sum"))
-             .withColumn("PriceRange", price_range_label("_lo", "_hi")))
-    if stats_by:
-        tiles = tiles.withColumn(
-            "AveragePriceInRange", F.col("_sum").cast("double") / F.col("TotalProductsInRange"))
-        joined = tiled.join(tiles, keys)
-    else:
-        label = Window.partitionBy("PriceRange")
-        tiles = tiles.withColumn(
-            "AveragePriceInRange",
-            F.sum("_sum").over(label).cast("double") / F.sum("TotalProductsInRange").over(label))
-        joined = tiled.join(F.broadcast(tiles), keys)
-    return joined.select(*listings.columns, "Partition", "PriceRange",
-                         F.col("TotalProductsInRange").cast("bigint").alias("TotalProductsInRange"),
-                         "AveragePriceInRange")
+    tiles = _tile_bands(listings, tile_by, stats_by)
+    # Without stats_by there are at most four tiles.
+    joined = price_quartile(listings, tile_by).join(tiles if stats_by else F.broadcast(tiles), [*stats_by, "Partition"])
+    return joined.select(*listings.columns, "Partition", "PriceRange", "TotalProductsInRange", "AveragePriceInRange")
 
 
 def price_bands_by_keyword(listings: DataFrame) -> DataFrame:
@@ -145,16 +150,12 @@ def price_bands_by_keyword(listings: DataFrame) -> DataFrame:
     return price_bands(listings, tile_by=("KeyWord", "Created"), stats_by=("KeyWord",))
 
 
-
 def band_stats(listings: DataFrame) -> DataFrame:
     """Per tile number of :func:`price_bands` (quartiles within product and
     snapshot): lowest and highest price, label, row count and the pooled
     average over equal labels.  At most four rows."""
-    return (price_bands(listings)
-            .groupBy("Partition", "PriceRange", "TotalProductsInRange", "AveragePriceInRange")
-            .agg(F.min("Price").alias("MinPrice"), F.max("Price").alias("MaxPrice"))
-            .select("Partition", "MinPrice", "MaxPrice", "PriceRange", "TotalProductsInRange",
-                    "AveragePriceInRange"))
+    return _tile_bands(listings, ("Product", "Created"), ()).select(
+        "Partition", "MinPrice", "MaxPrice", "PriceRange", "TotalProductsInRange", "AveragePriceInRange")
 
 
 def fill_missing_ratings(facts: DataFrame) -> DataFrame:
