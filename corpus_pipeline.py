@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, one stage after another.
 
 Each stage takes ``(spark, docs, sf_dir)``, works on all that the stage before it
-kept and, but for the last, returns the columns of ``documents``.
+kept and, but for the last, returns the columns of ``documents``.  Null and empty
+texts, missing ids, repeated rows and further columns are allowed everywhere.
 """
 
 from __future__ import annotations
@@ -26,25 +27,33 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of every group of near duplicates."""
-    groups = simhash.near_duplicates(docs)
-    kept = groups.filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*COLUMNS)
+    """The first document of every group of near duplicates, once if its row is
+    repeated.  Documents without an id all stay."""
+    named = docs.filter("doc_id is not null").select(*COLUMNS)
+    groups = simhash.near_duplicates(named)
+    firsts = saved(groups.filter("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("rows")), "firsts")
+    single = named.join(firsts.filter("rows = 1"), "doc_id", "left_semi")
+    repeated = named.join(firsts.filter("rows > 1"), "doc_id", "left_semi").distinct()
+    return single.union(repeated).union(docs.filter("doc_id is null").select(*COLUMNS))
 
 
 def without_test_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no item of ``benchmark``."""
-    leaks = saved(decontaminate.leaked_items(docs, corpus_table(spark, sf_dir, "benchmark")), "leaks")
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*COLUMNS)
+    """Documents that hold no item of ``benchmark``; they are told apart by their texts."""
+    docs = docs.select(*COLUMNS)
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    leaks = saved(decontaminate.leaked_items(texts, corpus_table(spark, sf_dir, "benchmark")), "leaks")
+    leaked = leaks.select(F.col("doc_id").alias("leaked")).distinct()
+    return docs.join(leaked, F.xxhash64("text") == F.col("leaked"), "left_anti").select(*COLUMNS)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with every secret in their texts replaced by a mark."""
+    docs = docs.select(*COLUMNS)
     versions = docs.select(F.col("doc_id").alias("path"), F.col("text").alias("content"))
     found = secrets.scan_versions(versions, fresh_dir(spark, "secret-ledger")).filter(F.size("spans") > 0)
-    spans = found.select(F.col("path").alias("doc_id"), "spans").dropDuplicates(["doc_id"])
+    same = F.col("doc_id").eqNullSafe(F.col("path")) & (F.sha2("text", 256) == F.col("blob"))
     text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(secrets.redacted(F.col("text"), F.col("spans")))
-    return (docs.join(spans, "doc_id", "left").withColumn("text", text)
+    return (docs.join(found.distinct(), same, "left").withColumn("text", text)
             .withColumn("n_chars", F.when(F.col("spans").isNull(), F.col("n_chars")).otherwise(F.length("text").cast("long")))
             .select(*COLUMNS))
 

@@ -190,7 +190,9 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     Adds ``lang_pred``, ``score`` (0 to 1) and ``rejected``: no letter, or a
     text unlike any that the models learned from.  A null, empty or letterless
     text is ``und`` with score 0; equally close languages give the first by name.
+    Columns of ``docs`` with these names are replaced.
     """
+    docs = docs.drop("lang_pred", "score", "bits", "rejected")
     limits = F.create_map(*[F.lit(x) for pair in zip(models.languages, models.limits.tolist()) for x in pair])
     foreign = F.col("bits") >= F.try_element_at(limits, F.col("lang_pred")) if models.languages else F.lit(True)
     return closest_languages(docs, models).withColumn("rejected", F.coalesce(foreign, F.lit(True))).drop("bits")

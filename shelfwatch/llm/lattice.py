@@ -135,19 +135,21 @@ def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, tables: int
 
     Vectors of equal label link at a cosine of ``min_cosine`` or more.  A vector
     that is null, all zero, or holds a null or non-finite number links with
-    nothing, and neither does one without a label.  Repeated rows count as
-    vectors of their own; other columns are ignored.
+    nothing, and neither does one without a label or an id.  Repeated rows count
+    as vectors of their own; different vectors with one id share their links.
+    Other columns are ignored.
     """
     odd = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    valid = F.col("label").isNotNull() & F.exists("embedding", lambda x: x != 0) & ~odd
+    valid = F.col("vec_id").isNotNull() & F.col("label").isNotNull() & F.exists("embedding", lambda x: x != 0) & ~odd
     same = [F.when(valid, F.xxhash64(F.lit(k), "label", "embedding")).alias(f"same{k}") for k in (0, 1)]
     rows = vectors.select("vec_id", F.col("label").cast("string").alias("label"), "embedding")
     members = saved(rows.select("vec_id", *same), "vector-copies")
     firsts = (members.filter("same0 is not null").groupBy("same0", "same1")
               .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
     firsts = saved(firsts, "first-vectors")
-    once = (rows.filter(valid).select(F.col("vec_id").alias("id"), "label", "embedding").dropDuplicates(["id"])
-            .join(firsts, "id").select("id", "copies", "label", "embedding"))
+    once = (rows.filter(valid).select(F.col("vec_id").alias("id"), *same, "label", "embedding")
+            .dropDuplicates(["id", "same0", "same1"]).join(firsts, ["id", "same0", "same1"])
+            .select("id", "copies", "label", "embedding"))
     links = saved(linked_vectors(once, min_cosine, tables, neighbours, stretch), "vector-links")
     named = saved(firsts.join(links.groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("links")), "id", "left")
                   .join(connected_components(links), "id", "left")

@@ -163,7 +163,7 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str, capacity: int = CAPACITY
     before = Window.partitionBy("length").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     earlier = (pieces.groupBy("length", "slice").count()
                .select("length", "slice", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("earlier")))
-    within = Window.partitionBy("length", "slice").orderBy("doc_id", "piece")
+    within = Window.partitionBy("length", "slice").orderBy("doc_id", "piece", "start", "ids_crc32")
     ranked = (pieces.withColumn("rank", F.row_number().over(within) - 1)
               .join(earlier, ["length", "slice"]).withColumn("rank", F.col("rank") + F.col("earlier")))
     # A few runs per length, so at most some thousands of rows whatever the corpus.

@@ -61,8 +61,9 @@ def scan_versions(versions: DataFrame, ledger: str,
     """``(path, blob, spans)`` for every row of ``versions(path, content)``.
 
     ``ledger`` is a Parquet folder that this appends to.  A null content is
-    scanned as an empty one.  Repeated rows stay; an empty table gives an empty
-    result; other columns are ignored.
+    scanned as an empty one, and one with a null path like any other.  A path
+    may have several contents.  Repeated rows stay; an empty table gives an
+    empty result; other columns are ignored.
     """
     spark = versions.sparkSession
     version = rules_version(rules)
@@ -70,12 +71,14 @@ def scan_versions(versions: DataFrame, ledger: str,
     paths = saved(versions.select("path", F.sha2(content, 256).alias("blob")), "blobs")
     spark.createDataFrame([], LEDGER).write.mode("append").parquet(ledger)
     known = spark.read.schema(LEDGER).parquet(ledger).filter(F.col("rules") == version)
-    # One path for each unseen content: only its text is moved and scanned.
-    fresh = paths.groupBy("blob").agg(F.min("path").alias("path")).join(known, "blob", "left_anti")
-    unseen = (versions.select("path", content.alias("content")).join(fresh.hint("shuffle_hash"), "path")
-              .filter(F.sha2("content", 256) == F.col("blob")))
+    # One path for each unseen content: only its text is scanned.
+    fresh = (paths.groupBy("blob").agg(F.min("path").alias("first")).join(known, "blob", "left_anti")
+             .withColumnRenamed("blob", "unseen").hint("shuffle_hash"))
+    texts = versions.select("path", content.alias("content"), F.sha2(content, 256).alias("blob"))
+    unseen = texts.join(fresh, (F.col("blob") == F.col("unseen")) & F.col("path").eqNullSafe(F.col("first")))
+    # A repeated row has the same path and content, and leaves one entry.
     (unseen.select("blob", found_spans(F.col("content"), rules).alias("spans"), F.lit(version).alias("rules"))
-     .write.mode("append").parquet(ledger))
+     .distinct().write.mode("append").parquet(ledger))
     scanned = spark.read.schema(LEDGER).parquet(ledger).filter(F.col("rules") == version)
     return paths.join(scanned.select("blob", "spans").filter(F.size("spans") > 0), "blob", "left").select(
         "path", "blob", F.coalesce("spans", F.expr(f"cast(array() as {SPANS})")).alias("spans"))

@@ -71,11 +71,12 @@ def mined_rules(labelled: DataFrame, support: float = MIN_SUPPORT, confidence: f
 
 
 def matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """``page_id`` of every row of ``urls(page_id, parts)`` that has all parts of a rule."""
+    """The different ``parts`` of ``urls(parts)`` that hold all parts of a rule."""
     index = rules.select("rule_id", F.size("parts").alias("needs"), F.explode("parts").alias("part"))
-    return (urls.select("page_id", F.explode("parts").alias("part")).join(F.broadcast(index), "part")
-            .groupBy("page_id", "rule_id", "needs").count().filter(F.col("count") == F.col("needs"))
-            .select("page_id").distinct())
+    return (urls.select("parts").distinct().select("parts", F.explode("parts").alias("part"))
+            .join(F.broadcast(index), "part")
+            .groupBy("parts", "rule_id", "needs").count().filter(F.col("count") == F.col("needs"))
+            .select("parts").distinct())
 
 
 def judged_urls(pages: DataFrame, rules: tuple[tuple[str, str, str], ...] = LISTED,
@@ -92,9 +93,9 @@ def judged_urls(pages: DataFrame, rules: tuple[tuple[str, str, str], ...] = LIST
                         F.coalesce(url_parts(url), F.array().cast("array<string>")).alias("parts"))
     read = read.withColumn("listed", listed_rule(F.col("host"), F.col("path"), rules))
     labelled = read.select("parts", (F.col("listed.verdict") == "block").alias("blocked"))
-    open_urls = read.filter("listed is null").select("page_id", "parts")
-    blocked = matches(open_urls, mined_rules(labelled, support, confidence)).withColumn("mined", F.lit("block"))
-    return read.join(blocked, "page_id", "left").select(
+    blocked = (matches(read.filter("listed is null"), mined_rules(labelled, support, confidence))
+               .withColumn("mined", F.lit("block")))
+    return read.join(blocked, "parts", "left").select(
         "page_id", "host", "path", F.col("listed.rule").alias("rule"),
         F.coalesce("listed.verdict", "mined", F.lit("allow")).alias("verdict"))
 

@@ -85,6 +85,14 @@ def test_near_vectors_equal_brute_force(spark):
     assert {i: r.n_links for i, r in found.items()} == {i: sum(i in link for link in links) for i in want}
 
 
+def test_vectors_with_repeated_and_missing_ids(spark):
+    rows = [(1, [1.0, 0.0, 0.0], 1), (1, [0.0, 1.0, 0.0], 1), (2, [2.0, 0.0, 0.0], 1), (3, [0.0, 0.0, 1.0], 1),
+            (3, [0.0, 0.0, 1.0], 1), (None, [1.0, 0.0, 0.0], 1)]
+    found = lattice.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert sorted((r.vec_id or 0, r.n_links, r.component_id) for r in found) == [
+        (0, 0, None), (1, 1, 1), (1, 1, 1), (2, 1, 1), (3, 1, 3), (3, 1, 3)]
+
+
 def test_lattice_points_are_nearest():
     points = np.random.default_rng(3).standard_normal((200, 8)) * 2
     home = lattice.nearest_points(points)

@@ -105,6 +105,15 @@ def test_secrets_are_scanned_once_and_joined_to_all_paths(spark):
     assert clean == "é token=token:abcdefgh [secret] x [secret]\" [secret]"
 
 
+def test_secrets_of_repeated_rows_nameless_paths_and_several_contents(spark):
+    # Made-up credentials.
+    first, second = "password=hunter22", f"{'0af9' * 6} and secret: abcdefg"
+    rows = [("a", first), ("a", first), ("a", second), (None, f"x {first}"), (None, second), ("b", second)]
+    versions = spark.createDataFrame(rows, "path string, content string")
+    found = secrets.scan_versions(versions, fresh_dir(spark, "ledger")).collect()
+    assert sorted((r.path or "", len(r.spans)) for r in found) == [("", 1), ("", 2), ("a", 1), ("a", 1), ("a", 2), ("b", 2)]
+
+
 def test_urls_follow_the_longest_rule(spark):
     urls = ["http://WWW.Example.com/en/1", "https://blog.example.com/en/?q", "http://x.net/es/", "http://a.org/es/1#f",
             "http://shop.com", "http://shop.com/", "no scheme", None, "http://notexample.com/en/"]
@@ -120,3 +129,12 @@ def test_mined_parts_block_pages_without_a_listed_rule(spark):
     pages += [(100 + k, f"http://fine{k}.org/de/{k}") for k in range(30)]
     found = {r.page_id: r.verdict for r in url_rules.judged_urls(spark.createDataFrame(pages, "page_id long, url string"), support=0.2).collect()}
     assert found[99] == "block" and found[100] == "allow"
+
+
+def test_repeated_and_nameless_pages_are_judged_like_others(spark):
+    pages = [(k, f"http://bets{k}.net/es/casino/{k}") for k in range(30)]
+    pages += [(99, "http://other.org/es/casino/1")] * 2 + [(99, "http://other.org/de/"), (None, "http://else.org/es/casino/2")]
+    found = url_rules.judged_urls(spark.createDataFrame(pages, "page_id long, url string"), support=0.2).filter("rule is null").collect()
+    assert sorted((r.page_id or 0, r.path, r.verdict) for r in found) == [
+        (0, "/es/casino/2", "block"), (99, "/de/", "allow"), (99, "/es/casino/1", "block"), (99, "/es/casino/1", "block")]
+
