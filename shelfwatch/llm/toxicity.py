@@ -27,15 +27,16 @@ STAND_INS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a
 STAND_IN = re.compile(r"[013457@$](?=[^\W\d_])")
 WORD = re.compile(r"[^\W\d_]+")
 
-#: About how many documents of each label the lexicon is learned from.
-SAMPLE_DOCS = 4000
+#: Entries that a task counts before it sends them.
+HELD = 500_000
 #: Lengths of the beginnings of words that can be entries.
 STEMS = (4, 5, 6)
-#: An entry occurs in this share of the toxic sample at least.
-MIN_SHARE = 0.03
-#: An entry is this many times as common among toxic documents, at the cautious
-#: end of what two standard deviations of either count allow.
+#: An entry occurs in so many documents of one label at least, however many there are.
+MIN_DOCS = 5
+#: An entry is this many times as common among toxic documents.
 MIN_RATIO = 10.0
+#: What is left of that ratio at least, two standard deviations below it.
+SURE_RATIO = 3.0
 
 
 def folded(text: str) -> str:
@@ -101,39 +102,40 @@ def _counted(rows: DataFrame, entries) -> DataFrame:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tallies = Counter(), Counter()
         find = entries()
+
+        def settled() -> pa.RecordBatch:
+            every = list(tallies[0].keys() | tallies[1].keys())
+            return pa.RecordBatch.from_arrays(
+                [pa.array(every, pa.string()), *(pa.array([tallies[k][e] for e in every], pa.int64()) for k in (1, 0))],
+                ["entry", "toxic", "clean"])
+
         for batch in batches:
             for text, toxic in zip(batch.column(0), batch.column(1).to_pylist()):
                 tallies[toxic].update(find(folded(text.as_py() or "")))
-        every = list(tallies[0].keys() | tallies[1].keys())
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(every, pa.string()), *(pa.array([tallies[k][e] for e in every], pa.int64()) for k in (1, 0))],
-            ["entry", "toxic", "clean"])
+                if len(tallies[0]) + len(tallies[1]) > HELD:
+                    yield settled()
+                    tallies[0].clear()
+                    tallies[1].clear()
+        yield settled()
     return (rows.select("text", "toxic").mapInArrow(count, "entry string, toxic long, clean long")
             .groupBy("entry").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> ToxicityModel:
-    """A model from ``docs(doc_id, text)`` and ``labels(doc_id, toxic)``.
+def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """A model from all of ``docs(doc_id, text)`` with a label in ``labels(doc_id, toxic)``.
 
-    It is fitted on a sample, by hash of the id, of about ``sample_docs``
-    documents of each label.  Without toxic or clean documents it scores all low.
+    Without toxic or clean documents it scores all low.
     """
     named = labels.filter("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    sizes = {r["toxic"]: r["count"] for r in named.groupBy("toxic").count().collect()}
-    if len(sizes) < 2:
-        return ToxicityModel()
-    share = F.when(F.col("toxic") == 1, sample_docs / sizes[1]).otherwise(sample_docs / sizes[0])
-    chosen = named.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1_000_000 * share)
-    sample = saved(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-                   .select("text", "toxic").distinct(), "toxicity-sample")
-    sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
+    known = saved(docs.select("doc_id", "text").join(named, "doc_id").select("text", "toxic").distinct(), "toxicity-texts")
+    sizes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
         return ToxicityModel()
     toxic, clean = (F.col("toxic") + 0.5) / (sizes[1] + 1), (F.col("clean") + 0.5) / (sizes[0] + 1)
-    common = F.greatest("toxic", "clean") >= max(2, MIN_SHARE * sizes[1])
-    least = (F.col("toxic") - 2 * F.sqrt("toxic")) / sizes[1]
-    most = (F.col("clean") + 2 * F.sqrt(F.col("clean") + 1)) / sizes[0]
-    entries = (_counted(sample, lambda: word_entries).filter(common & (least >= MIN_RATIO * most))
+    common = F.greatest("toxic", "clean") >= MIN_DOCS
+    deviation = F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (F.col("clean") + 0.5))
+    typical = (toxic >= MIN_RATIO * clean) & (F.log(toxic / clean) - 2 * deviation >= float(np.log(SURE_RATIO)))
+    entries = (_counted(known, lambda: word_entries).filter(common & typical)
                .select("entry", F.log(toxic / clean).alias("weight")).collect())
     model = ToxicityModel({r["entry"]: r["weight"] for r in entries})
 
@@ -149,7 +151,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE
             return {phrase for phrase in found if phrase.count(" ") == 3}
         return around
 
-    harmless = _counted(sample, phrases).filter(common & (toxic <= clean)).select("entry").collect()
+    harmless = _counted(known, phrases).filter(common & (toxic <= clean)).select("entry").collect()
     model.weights.update({r["entry"]: 0.0 for r in harmless})
 
     def loads(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,9 +161,10 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE
                 [pa.array([load_of(matcher, folded(t.as_py() or "")) for t in batch.column(0)], pa.float64()), batch.column(1)],
                 ["load", "toxic"])
 
-    fit = sample.select("text", "toxic").mapInArrow(loads, "load double, toxic int").toPandas()
-    load, truth = fit["load"].to_numpy(float), fit["toxic"].to_numpy(float)
-    weight = np.where(truth == 1, 0.5 / truth.sum(), 0.5 / (1 - truth).sum())
+    fit = (known.select("text", "toxic").mapInArrow(loads, "load double, toxic int")
+           .groupBy(F.round("load", 2).alias("load"), "toxic").count().toPandas())
+    load, truth, docs_there = (fit[c].to_numpy(float) for c in ("load", "toxic", "count"))
+    weight = docs_there * np.where(truth == 1, 0.5 / sizes[1], 0.5 / sizes[0])
     features, curve = np.stack([np.ones_like(load), load], 1), np.array([-3.0, 1.0])
     for _ in range(100):  # Newton's method in short steps for a logistic curve with a small penalty
         chance = 1 / (1 + np.exp(-np.clip(features @ curve, -30, 30)))

@@ -70,6 +70,19 @@ def test_toxicity_is_learned_folded_and_spared_by_exceptions(spark, documents):
     assert toxicity.score_toxicity(documents(asked), empty).filter("score < 0.5").count() == 5
 
 
+def test_toxic_words_of_a_small_language_are_learned(spark, documents):
+    # Made-up insults: one in most toxic documents, another in the few of a second language.
+    made = random.Random(8)
+    plain = _texts(made, "abcdefgh", 1500, 20) + _texts(made, "stuvwxyz", 60, 20)
+    toxic = {*range(500), *range(1500, 1515)}
+    rows = [(k, f"{t} {'snagglet' if k < 1500 else 'klompfur'}" if k in toxic else t) for k, t in enumerate(plain)]
+    labels = spark.createDataFrame([(k, int(k in toxic)) for k in range(len(rows))], "doc_id long, toxic int")
+    model = toxicity.train_toxicity(documents(rows), labels)
+    asked = documents([(1, f"{plain[-1]} klompfur"), (2, plain[-1])])
+    score = {r.doc_id: r.score for r in toxicity.score_toxicity(asked, model).collect()}
+    assert score[1] >= 0.5 > score[2]
+
+
 def test_leaked_items_are_found_and_clean_documents_left(spark, documents):
     made = random.Random(6)
     words = ["the", "of", "and", "in", *(f"word{k}" for k in range(3000))]
