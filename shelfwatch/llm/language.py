@@ -11,6 +11,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import tee
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,10 @@ ORDER = 4
 #: language has at most one in this many of them, however large the corpus.
 RAREST = 1e-7
 UNKNOWN = "und"
+#: A text is foreign to a language from this many times the bits a letter that
+#: this share of the language's own documents stay within.
+TOLERANCE = 1.3
+OWN_SHARE = 0.99
 #: Words that a worker remembers before it starts afresh.
 REMEMBERED = 300_000
 #: Texts that a worker has as lists of words at a time.
@@ -75,9 +80,7 @@ class LanguageModels:
 
     ``groups[k]`` holds sorted keys of k+1 signs and their probability in each
     language; ``contexts[k]`` the weight of the shorter model after k signs.
-    ``limits`` are the bits a letter from which a text is foreign to a language:
-    what its model needs for the closest other language, or twice what it needs
-    for its own if there is no other.
+    ``limits`` are the bits a letter from which a text is foreign to a language.
     """
 
     languages: list[str]
@@ -98,13 +101,7 @@ class LanguageModels:
             levels.insert(0, (pairs[0].astype(int), pairs[1], n.astype(float)))
         for signs, (number, key, n) in enumerate(levels):
             models._add(signs, number, key, n)
-        number, key, n = levels[-1]
-        bits = -np.log2(models.chances(key)) * n[:, None]
-        needs = np.stack([bits[number == k].sum(0) / n[number == k].sum() for k in range(len(models.languages))]) \
-            if len(n) else np.zeros((0, 0))
-        own = 2 * needs.diagonal()
-        np.fill_diagonal(needs, np.inf)
-        models.limits = needs.min(0) if len(own) > 1 else own
+        models.limits = np.full(len(models.languages), np.inf)
         return models
 
     def _add(self, signs: int, number: np.ndarray, key: np.ndarray, n: np.ndarray) -> None:
@@ -143,30 +140,56 @@ class LanguageModels:
         return np.add.reduceat(-np.log2(self.chances(keys)), np.r_[0, np.cumsum(sizes)[:-1]])
 
 
+def text_costs(models: LanguageModels, columns: Iterable[pa.Array]) -> Iterator[list[np.ndarray | None]]:
+    """For each column of texts, the bits a letter that every language needs for each; None for a text without letters."""
+    place: dict[str, int] = {}
+    costs = np.zeros((0, len(models.languages)))
+    for column in columns:
+        found: list[np.ndarray | None] = []
+        for start in range(0, len(column), TEXTS_AT_ONCE):
+            texts = [WORD.findall((t.as_py() or "").lower()) for t in column.slice(start, TEXTS_AT_ONCE)]
+            if len(place) > REMEMBERED:
+                place, costs = {}, costs[:0]
+            if models.languages and (new := list(set().union(*texts).difference(place))):
+                place.update(zip(new, range(len(place), len(place) + len(new))))
+                costs = np.concatenate([costs, models.costs(new)])
+            for words in texts:
+                letters = sum(map(len, words)) + len(words)
+                found.append(costs[np.fromiter(map(place.__getitem__, words), int, len(words))].sum(0) / letters
+                             if words and models.languages else None)
+        yield found
+
+
+def own_limits(texts: DataFrame, models: LanguageModels) -> np.ndarray:
+    """Limits of all languages by the spread of their own documents in ``texts(lang, text)``."""
+    number = {lang: k for k, lang in enumerate(models.languages)}
+
+    def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches, again = tee(batches)
+        for batch, costs in zip(batches, text_costs(models, (b.column(1) for b in again))):
+            own = [None if bits is None else float(bits[number[lang]]) for lang, bits in zip(batch.column(0).to_pylist(), costs)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(own, pa.float64())], ["lang", "bits"])
+
+    spread = (texts.select("lang", "text").mapInArrow(judge, "lang string, bits double").filter("bits is not null")
+              .groupBy("lang").agg(F.percentile_approx("bits", OWN_SHARE).alias("bits")).collect())
+    found = {r["lang"]: r["bits"] for r in spread}
+    return np.array([TOLERANCE * found.get(lang, np.inf) for lang in models.languages])
+
+
 def closest_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     """``docs`` with ``lang_pred``, ``bits`` (cross-entropy a letter) and ``score``."""
     names = models.languages
 
     def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place: dict[str, int] = {}
-        costs = np.zeros((0, len(names)))
-        for batch in batches:
+        batches, texts = tee(batches)
+        for batch, costs in zip(batches, text_costs(models, (b.column("text") for b in texts))):
             found: list[tuple[str, float | None, float]] = []
-            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                texts = [WORD.findall((t.as_py() or "").lower()) for t in batch.column("text").slice(start, TEXTS_AT_ONCE)]
-                if len(place) > REMEMBERED:
-                    place, costs = {}, costs[:0]
-                if names and (new := list(set().union(*texts).difference(place))):
-                    place.update(zip(new, range(len(place), len(place) + len(new))))
-                    costs = np.concatenate([costs, models.costs(new)])
-                for words in texts:
-                    if not words or not names:
-                        found.append((UNKNOWN, None, 0.0))
-                        continue
-                    letters = sum(map(len, words)) + len(words)
-                    bits = costs[np.fromiter(map(place.__getitem__, words), int, len(words))].sum(0) / letters
-                    best = int(bits.argmin())
-                    found.append((names[best], float(bits[best]), float(1 / np.exp2(8 * (bits[best] - bits)).sum())))
+            for bits in costs:
+                if bits is None:
+                    found.append((UNKNOWN, None, 0.0))
+                    continue
+                best = int(bits.argmin())
+                found.append((names[best], float(bits[best]), float(1 / np.exp2(8 * (bits[best] - bits)).sum())))
             columns = list(zip(*found)) or [()] * 3
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, *(pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.float64(), pa.float64())))],
@@ -178,10 +201,20 @@ def closest_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
 
 def train_models(texts: DataFrame) -> LanguageModels:
     """Models from all rows of ``texts(text, lang)`` that have a language."""
-    counts = saved(counted_groups(texts.filter("lang is not null")), "letter-groups")
+    texts = texts.filter("lang is not null")
+    counts = saved(counted_groups(texts), "letter-groups")
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
     kept = counts.join(totals, "lang").filter(F.col("n") >= RAREST * F.col("total")).select("lang", "key", "n").toPandas()
-    return LanguageModels.fit(kept["lang"].to_numpy(object), kept["key"].to_numpy(np.int64), kept["n"].to_numpy(np.int64))
+    lang, key, n = kept["lang"].to_numpy(object), kept["key"].to_numpy(np.int64), kept["n"].to_numpy(np.int64)
+    models = LanguageModels.fit(lang, key, n)
+    if models.languages:
+        # A document is judged as if new: groups that occur once are its own, and others lose one occurrence.
+        more = n > 1
+        others = LanguageModels.fit(lang[more], key[more], n[more] - 1)
+        limits = dict(zip(others.languages, own_limits(texts.filter(F.col("lang").isin(others.languages)), others)))
+        loosest = max(limits.values(), default=np.inf)
+        models.limits = np.array([limits.get(name, loosest) for name in models.languages])
+    return models
 
 
 def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:

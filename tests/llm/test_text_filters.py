@@ -47,6 +47,16 @@ def test_languages_are_told_apart_and_foreign_text_is_rejected(spark, documents)
     assert {r.lang_pred for r in nothing} == {"und"}
 
 
+def test_labels_of_one_language_leave_its_documents_in(spark, documents):
+    made = random.Random(3)
+    texts = _texts(made, "aeiourst", 160)
+    labels = ["aa"] * 60 + ["aa-AA"] * 59 + ["xx"]
+    models = language.train_models(documents([(k, t, lang) for k, (t, lang) in enumerate(zip(texts, labels))]))
+    held = documents([*enumerate(texts[120:]), (99, "жзийк " * 40), (100, "bdgk lmnb kgdm " * 20)])
+    found = language.identify_languages(held, models).filter("rejected").collect()
+    assert sorted(r.doc_id for r in found) == [99, 100]
+
+
 def test_chances_of_a_context_add_up_to_one(spark, documents):
     models = language.train_models(documents([(1, "abab abba baab", "x"), (2, "bbb", "y")]))
     for context in ("\2ab", "bba", "xyz"):
