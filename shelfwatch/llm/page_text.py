@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from shelfwatch.llm.tables import corpus_table
 
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|iframe|svg|head)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|iframe|svg|title)\b"
+    r"(?:(?<=svg)[^>]*/>|[^>]*>.*?(?:</\1\s*>|\Z))"
     r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+|[^>]*)>|<[!?][^>]*>""", re.S | re.I)
 ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden)\b\s*=?\s*["']?([^"'>]*)""", re.I)
 #: Elements that don't end a block.
@@ -114,7 +115,7 @@ def blocks(html: str) -> list[Block]:
             _, in_article, in_side = open_elements[-1]
             names = {w for key, value in ATTRIBUTE.findall(tag[4] or "")
                      for w in re.split(r"[^a-z]+", value.lower() if key.lower() != "hidden" else "popup")}
-            page = name in ("html", "body") or name in ARTICLE
+            page = name in ("html", "head", "body") or name in ARTICLE
             beside = name in SIDE or name == "header" and not in_article or not page and bool(names & SIDE_NAMES)
             open_elements.append((name, in_article or name in ARTICLE or "main" in names, in_side or beside))
     parts.append(html[at:])

@@ -29,6 +29,14 @@ def test_page_text_keeps_the_article_only(spark):
     assert found[2] == found[3] == ("", 0)
 
 
+def test_page_text_without_an_end_of_head_and_with_an_empty_drawing(spark):
+    long = "A paragraph about the harvest with enough words to be the main text of a page, as it should be."
+    page = f"""<html><head class=share><meta charset=utf-8><title>T</title><style>p {{}}</style><script>let a = 1</script>
+      <body><article><p>{long}</p><SVG class="icon share"/><p>{long}</p><svg><text>no</text></svg></article>"""
+    pages = spark.createDataFrame([(1, "u", page)], "page_id long, url string, html string")
+    assert page_text.extract_pages(pages).first().text == f"{long}\n{long}"
+
+
 def _texts(made, letters, n, size=60):
     return [" ".join("".join(made.choices(letters, k=made.randrange(2, 8))) for _ in range(size)) for _ in range(n)]
 
