@@ -22,9 +22,6 @@ from shelfwatch.llm.tables import corpus_table, saved
 
 WORD = re.compile(r"[^\W\d_]+")
 ORDER = 4
-#: Letter groups rarer than this within their language are left out, so a
-#: language has at most one in this many of them, however large the corpus.
-RAREST = 1e-7
 UNKNOWN = "und"
 #: A text is foreign to a language from this many times the bits a letter that
 #: this share of the language's own documents stay within.
@@ -203,9 +200,8 @@ def train_models(texts: DataFrame) -> LanguageModels:
     """Models from all rows of ``texts(text, lang)`` that have a language."""
     texts = texts.filter("lang is not null")
     counts = saved(counted_groups(texts), "letter-groups")
-    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-    kept = counts.join(totals, "lang").filter(F.col("n") >= RAREST * F.col("total")).select("lang", "key", "n").toPandas()
-    lang, key, n = kept["lang"].to_numpy(object), kept["key"].to_numpy(np.int64), kept["n"].to_numpy(np.int64)
+    every = counts.toPandas()
+    lang, key, n = every["lang"].to_numpy(object), every["key"].to_numpy(np.int64), every["n"].to_numpy(np.int64)
     models = LanguageModels.fit(lang, key, n)
     if models.languages:
         # A document is judged as if new: groups that occur once are its own, and others lose one occurrence.

@@ -65,6 +65,13 @@ def test_labels_of_one_language_leave_its_documents_in(spark, documents):
     assert sorted(r.doc_id for r in found) == [99, 100]
 
 
+def test_rare_letter_groups_stay_in_models_of_large_languages(spark, documents):
+    texts = documents([(1, "hello ", "en"), (2, "quartz", "en")])
+    texts = texts.withColumn("text", F.when(F.col("doc_id") == 1, F.expr("repeat(text, 4000000)")).otherwise(F.col("text")))
+    models = language.train_models(texts)
+    assert set(language.letter_groups(["quartz"])[0]) <= set(models.groups[-1][0])
+
+
 def test_chances_of_a_context_add_up_to_one(spark, documents):
     models = language.train_models(documents([(1, "abab abba baab", "x"), (2, "bbb", "y")]))
     for context in ("\2ab", "bba", "xyz"):
