@@ -20,7 +20,12 @@ from pyspark.sql import functions as F
 
 from shelfwatch.llm.tables import corpus_table
 
+#: Thai, Lao, Burmese, Khmer, Japanese and Chinese signs: there are no spaces between their words.
+UNSPACED = ("\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff"
+            "\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff")
+SIGN = re.compile(f"[{UNSPACED}]")
 WORD = re.compile(r"\w+")
+WORD_OR_SIGN = re.compile(rf"[^\W{UNSPACED}]+|(?=\w)[{UNSPACED}]")
 #: Half a passage: passages are this many words apart and twice as long.
 CELL = 64
 BLOCK = 8
@@ -34,9 +39,14 @@ ITEMS_AT_ONCE = 2000
 K1, B = 1.2, 0.75
 
 
+def words_of(text: str) -> list[str]:
+    """The words of a lower-case text; in scripts without spaces, its signs."""
+    return (WORD_OR_SIGN if SIGN.search(text) else WORD).findall(text)
+
+
 def question_and_answer(text: str) -> tuple[list[str], list[str]]:
     """The words of an item up to its last sentence, and those of that sentence."""
-    parts = [p for p in (WORD.findall(s) for s in re.split(r"(?<=[.!?:])\s+|\n+", text.lower())) if p]
+    parts = [p for p in (words_of(s) for s in re.split(r"(?<=[.!?:])\s+|\n+", text.lower())) if p]
     return ([w for p in parts[:-1] for w in p], parts[-1]) if len(parts) > 1 else (parts[0] if parts else [], [])
 
 
@@ -51,6 +61,11 @@ class ItemIndex:
 
     def __init__(self, items: list[tuple[int, str]]):
         self.items = [(i, *question_and_answer(text or "")) for i, text in items]
+        # Items too short for a shingle are looked for as whole word sequences, by their length.
+        self.short: dict[int, dict[tuple[str, ...], list[int]]] = defaultdict(lambda: defaultdict(list))
+        for i, question, answer in self.items:
+            if 0 < len(question) + len(answer) < SHINGLE:
+                self.short[len(question) + len(answer)][(*question, *answer)].append(i)
         self.items = [item for item in self.items if len(item[1]) + len(item[2]) >= SHINGLE]
         # Long items are looked for by stretches that fit half a passage.
         self.owner: list[int] = []
@@ -100,7 +115,7 @@ class ItemIndex:
 
     def leaks(self, text: str) -> Iterator[tuple[int, float, float, float]]:
         """``(item id, score, question overlap, answer overlap)`` of each item that a document holds."""
-        words = WORD.findall(text.lower())
+        words = words_of(text.lower())
         best: dict[int, tuple[float, float, float]] = {}
         for cell, item, score in self.search(words):
             _, question, answer = self.items[item]
@@ -113,6 +128,10 @@ class ItemIndex:
                 best[item] = max(best.get(item, (0.0, 0.0, 0.0)), (score, asked, answered))
         for item, found in best.items():
             yield self.items[item][0], *found
+        for size, short in self.short.items():
+            for sequence in short.keys() & set(zip(*(words[k:] for k in range(size)))):
+                for i in short[sequence]:
+                    yield i, 1.0, 1.0, 1.0
 
 
 def leaked_items(docs: DataFrame, items: DataFrame, at_once: int = ITEMS_AT_ONCE) -> DataFrame:
@@ -120,8 +139,8 @@ def leaked_items(docs: DataFrame, items: DataFrame, at_once: int = ITEMS_AT_ONCE
     test item of ``items(item_id, text)`` found in ``docs(doc_id, text)``.
 
     Documents without one have no row.  Case, punctuation and white space don't
-    count.  Items of fewer than five words, null ones included, are too short to
-    tell and are not looked for.  Repeated documents give repeated rows; other
+    count.  Items of fewer than five words are found where all their words stand in
+    a row; null ones and those without a word never.  Repeated documents give repeated rows; other
     columns are ignored.
     """
     schema = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"

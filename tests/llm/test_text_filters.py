@@ -124,6 +124,13 @@ def test_leaked_items_are_found_and_clean_documents_left(spark, documents):
     assert decontaminate.leaked_items(documents(docs), table.limit(0)).count() == 0
 
 
+def test_short_items_and_items_without_spaces_are_found(spark, documents):
+    items = [(1, "今天天气很好，我们去公园散步。"), (2, "Blue whale!"), (3, "東京"), (4, "?")]
+    docs = [(1, "他说：今天天气很好，我们去公园散步。然后回家。"), (2, "The blue\nwhale sings."), (3, "A blue old whale, 京東"), (4, "私は東京に住む")]
+    found = decontaminate.leaked_items(documents(docs), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(1, 1), (2, 2), (4, 3)]
+
+
 def test_secrets_are_scanned_once_and_joined_to_all_paths(spark):
     # Made-up credentials.
     key = "AKIA" + "Q7" * 8
