@@ -121,7 +121,8 @@ class ItemIndex:
             _, question, answer = self.items[item]
             room = len(question) + len(answer)
             near = words[max(0, cell * CELL - room):(cell + 2) * CELL + room]
-            asked = overlap(question, set(zip(*(near[k:] for k in range(SHINGLE)))))
+            # A short question counts together with as much of the answer as makes up a shingle.
+            asked = overlap(question if len(question) >= SHINGLE else (question + answer)[:SHINGLE], set(zip(*(near[k:] for k in range(SHINGLE)))))
             known = set(near)
             answered = sum(w in known for w in answer) / len(answer) if answer else 1.0
             if asked >= MIN_QUESTION and answered >= MIN_ANSWER:

@@ -131,6 +131,12 @@ def test_short_items_and_items_without_spaces_are_found(spark, documents):
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(1, 1), (2, 2), (4, 3)]
 
 
+def test_short_questions_need_more_than_the_same_words(spark, documents):
+    items = spark.createDataFrame([(1, "Why rain? Clouds carry water over hills and valleys.")], "item_id long, text string")
+    docs = documents([(1, "Over valleys and hills, why, clouds carry rain water."), (2, "So: why rain? Clouds carry water over hills and valleys")])
+    assert [r.doc_id for r in decontaminate.leaked_items(docs, items).collect()] == [2]
+
+
 def test_secrets_are_scanned_once_and_joined_to_all_paths(spark):
     # Made-up credentials.
     key = "AKIA" + "Q7" * 8
