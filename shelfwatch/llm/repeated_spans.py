@@ -14,6 +14,7 @@ window, so a passage in a third of all documents is no larger than any other.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -143,7 +144,9 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW, edge: int = EDGE) ->
                 shared = np.sort(edges.values.to_numpy().view(np.uint64))
                 own = window_edges(words, powers, window, edge)
                 at = np.flatnonzero(shared[np.minimum(np.searchsorted(shared, own), len(shared) - 1)] == own)
-                checks = run_hashes(words * np.uint64(0xD6E8FEB86659FD93), window, powers)[at]
+                # Checks come from another kind of word hash: words that are equal by the first one differ here.
+                others = np.fromiter(map(crc32, text.as_py().split()), np.uint64, len(words))
+                checks = run_hashes(others, window, powers)[at]
                 held.append((run_hashes(words, window, powers)[at], (checks >> np.uint64(33)).astype(np.int32),
                              at.astype(np.int32), doc_id.as_py()))
                 size += len(at)

@@ -125,3 +125,15 @@ def test_repeated_spans_equal_brute_force(spark, documents, monkeypatch, held):
         want[i] = (b" ".join(w for w, stays in zip(words, keep) if stays).decode(), len(words), len(words) - sum(keep))
     found = {r.doc_id: (r.text, r.n_words, r.n_removed) for r in repeated_spans.without_repeats(documents(rows)).collect()}
     assert found == want
+
+
+def test_windows_with_equal_hashes_and_different_words_stay(spark, documents):
+    # Made-up words: "a" and "b" in the Thue-Morse order and swapped, equal for any polynomial hash modulo 2^64.
+    one = "".join("ab"[k.bit_count() % 2] for k in range(2048))
+    other = one.translate(str.maketrans("ab", "ba"))
+    powers = repeated_spans.Powers()
+    assert repeated_spans.word_hashes(one.encode(), powers) == repeated_spans.word_hashes(other.encode(), powers)
+    rest = " ".join(f"word{k}" for k in range(12))
+    docs = documents([(1, f"{one} {rest}"), (2, f"{other} {rest}"), (3, f"{one} {rest}")])
+    found = {r.doc_id: r.n_removed for r in repeated_spans.without_repeats(docs).collect()}
+    assert found == {1: 0, 2: 0, 3: 13}
