@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 #: A run has at least so many words and so many periods.
 MIN_WORDS = 6
 MIN_PERIODS = 4
+#: Bytes of text that are held as words at once.
+PORTION = 2_000_000
 MIXERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
 
 
@@ -185,6 +187,15 @@ def stretches(words: np.ndarray, owner: np.ndarray) -> Iterator[tuple[int, int]]
         there = there[keep]
 
 
+def portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of rows whose second columns have about :data:`PORTION` bytes, or one row."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // PORTION)) + 1
+        for begin, end in zip([0, *cuts.tolist()], [*cuts.tolist(), len(sizes)]):
+            yield batch.slice(begin, end - begin)
+
+
 def collapsed_runs(docs: DataFrame) -> DataFrame:
     """``(doc_id, runs, text)`` for every row of ``docs(doc_id, text)``.
 
@@ -197,7 +208,7 @@ def collapsed_runs(docs: DataFrame) -> DataFrame:
     kind = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64()), ("period", pa.int64())]))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             texts = [(text.as_py() or b"").split() for text in batch.column(1)]
             counts = np.array([len(words) for words in texts], np.int64)
             firsts = np.r_[0, np.cumsum(counts)]
