@@ -22,11 +22,13 @@ from shelfwatch.llm.tables import corpus_table, saved
 
 #: Cyrillic and Greek letters that look like Latin ones.
 LOOKALIKES = str.maketrans("абвеікмнорстухјѕԁαβεικνορτυχ", "abbeikmhopctyxjsdabeikvoptux")
-#: Signs that stand for a letter when one follows.
-STAND_INS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
-STAND_IN = re.compile(r"[013457@$](?=[^\W\d_])")
+#: Signs that stand for letters, alone or two together, when a letter is next to them.
+STAND_INS = str.maketrans("013457@$", "oieastas")
+STAND_IN = re.compile(r"[013457@$]+")
 WORD = re.compile(r"[^\W\d_]+")
 
+#: Labelled documents of each kind that the lexicon is learned from at most, lowest hash first.
+LABELLED_DOCS = 20_000
 #: Entries that a task counts before it sends them.
 HELD = 500_000
 #: Lengths of the beginnings of words that can be entries.
@@ -39,9 +41,15 @@ MIN_RATIO = 10.0
 SURE_RATIO = 3.0
 
 
+def _stood_for(signs: re.Match[str]) -> str:
+    begin, end = signs.span()
+    beside = signs.string[begin - 1:begin].isalpha() or signs.string[end:end + 1].isalpha()
+    return signs[0].translate(STAND_INS) if beside and end - begin < 3 else signs[0]
+
+
 def folded(text: str) -> str:
     """The words of ``text`` in plain lower-case letters, each between spaces."""
-    text = STAND_IN.sub(lambda sign: STAND_INS[sign[0]], text.lower().translate(LOOKALIKES))
+    text = STAND_IN.sub(_stood_for, text.lower().translate(LOOKALIKES))
     return f" {' '.join(WORD.findall(text))} "
 
 
@@ -121,13 +129,18 @@ def _counted(rows: DataFrame, entries) -> DataFrame:
             .groupBy("entry").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """A model from all of ``docs(doc_id, text)`` with a label in ``labels(doc_id, toxic)``.
+def train_toxicity(docs: DataFrame, labels: DataFrame, most: int = LABELLED_DOCS) -> ToxicityModel:
+    """A model from ``docs(doc_id, text)`` with a label in ``labels(doc_id, toxic)``.
 
-    Without toxic or clean documents it scores all low.
+    At most ``most`` toxic and as many clean labels are used, so their ids can be
+    broadcast and the texts of the others stay where they are.  Repeated texts
+    count once; labels without an id are ignored, and so are other columns.
+    Without toxic or clean documents the model scores all low.
     """
     named = labels.filter("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    known = saved(docs.select("doc_id", "text").join(named, "doc_id").select("text", "toxic").distinct(), "toxicity-texts")
+    some = [named.filter(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most) for kind in (0, 1)]
+    known = saved(docs.select("doc_id", "text").join(F.broadcast(some[0].union(some[1])), "doc_id")
+                  .select("text", "toxic").distinct(), "toxicity-texts")
     sizes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
         return ToxicityModel()
@@ -177,7 +190,11 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``(doc_id, score)`` of every whole text; null and empty texts score like texts without a match."""
+    """``(doc_id, score)`` of every whole text; null and empty texts score like texts without a match.
+
+    Repeated rows and those without an id stay; an empty table gives an empty
+    result; other columns are ignored.
+    """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = model.matcher()
         for batch in batches:

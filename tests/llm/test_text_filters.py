@@ -189,3 +189,17 @@ def test_repeated_and_nameless_pages_are_judged_like_others(spark):
     assert sorted((r.page_id or 0, r.path, r.verdict) for r in found) == [
         (0, "/es/casino/2", "block"), (99, "/de/", "allow"), (99, "/es/casino/1", "block"), (99, "/es/casino/1", "block")]
 
+
+
+def test_signs_between_and_after_letters_are_folded():
+    # Made-up insults, some with digits for letters.
+    assert toxicity.folded("Gla55nik snaggl3 0rb room 10, 7 b@d wow$$$") == " glassnik snaggle orb room bad wow "
+
+
+def test_toxicity_scores_every_row_and_learns_from_a_bounded_part(spark, documents):
+    rows = [(k, f"{'grumbletoad' if k % 2 else 'meadow'} number {chr(97 + k // 26)}{chr(97 + k % 26)} walks home") for k in range(200)]
+    labels = spark.createDataFrame([(k, k % 2) for k in range(200)] + [(None, 1)], "doc_id long, toxic int")
+    model = toxicity.train_toxicity(documents(rows), labels, most=60)
+    asked = documents([(None, "a grumbletoad"), (1, "meadow"), (1, "meadow"), (2, None)]).withColumn("score", F.lit("x"))
+    found = toxicity.score_toxicity(asked, model).collect()
+    assert sorted((r.doc_id or 0, r.score >= 0.5) for r in found) == [(0, True), (1, False), (1, False), (2, False)]
