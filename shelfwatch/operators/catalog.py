@@ -143,6 +143,13 @@ def sku_id_lookup(sku: DataFrame) -> DataFrame:
     return lowest_id_per_key(sku, "SKU_ID", alias="fk_sku_id")
 
 
+def state_values(name: str) -> dict[str, Column]:
+    """The value columns of ``sku_prices`` or ``sku_ratings``, taken from a winner ``w``."""
+    if name == "sku_prices":
+        return {"Price": F.col("w.Price")}
+    return {"Ratings": F.col("w.Ratings"), "Stars": couple_rating_nulls(F.col("w.Ratings"), F.col("w.Stars"))}
+
+
 def _upsert(listings: DataFrame, current: DataFrame, sku_after: DataFrame,
             values: dict[str, object], winners: DataFrame | None = None,
             sku_ids: DataFrame | None = None,
@@ -175,7 +182,7 @@ def price_changes(listings: DataFrame, prices: DataFrame, sku_after: DataFrame,
     """(stored price rows after the batch, inserted price rows).  ``winners``
     (:func:`batch_winners`) and ``sku_ids`` (:func:`sku_id_lookup`) may be
     passed in when several loads share them."""
-    return _upsert(listings, prices, sku_after, {"Price": F.col("w.Price")}, winners, sku_ids, id_base)
+    return _upsert(listings, prices, sku_after, state_values("sku_prices"), winners, sku_ids, id_base)
 
 
 def rating_changes(listings: DataFrame, ratings: DataFrame, sku_after: DataFrame,
@@ -183,10 +190,7 @@ def rating_changes(listings: DataFrame, ratings: DataFrame, sku_after: DataFrame
                    id_base: Column | int | None = None):
     """(stored ratings rows after the batch, inserted ratings rows).  A NULL
     review count overwrites the stored one and forces Stars to NULL."""
-    return _upsert(listings, ratings, sku_after, {
-        "Ratings": F.col("w.Ratings"),
-        "Stars": couple_rating_nulls(F.col("w.Ratings"), F.col("w.Stars")),
-    }, winners, sku_ids, id_base)
+    return _upsert(listings, ratings, sku_after, state_values("sku_ratings"), winners, sku_ids, id_base)
 
 
 def upsert_prices(listings: DataFrame, prices: DataFrame, sku_after: DataFrame,
@@ -207,6 +211,51 @@ def upsert_ratings(listings: DataFrame, ratings: DataFrame, sku_after: DataFrame
     return kept.unionByName(inserted.drop("batch_id"))
 
 
+# ------------------------------------------------------------ changed rows only
+#
+# A store that keeps only what each load changes also keeps why a row is as it
+# is: ``won`` is the observation whose values it has and ``first`` the one that
+# made it.  Comparing with these, not with times alone, gives the same values in
+# whatever order deliveries, or parts of one, are loaded.  Rows that were there
+# before the first load have neither.
+
+def sku_changes(listings: DataFrame, sku: DataFrame, brand_after: DataFrame, id_base: Column | int) -> DataFrame:
+    """SKU rows to write: new ones, and stored ones of which an earlier delivery
+    turns up only now.  ``sku`` has the column ``first``."""
+    rows = (with_batch(listings).groupBy("SKU_ID").agg(F.min(F.struct("batch_id", *SKU_FIRST_ROW_ORDER)).alias("_r"))
+            .withColumn("Brand", F.col("_r.Brand"))
+            .join(lowest_id_per_key(brand_after, "Brand", alias="_brand"), "Brand", "left").drop("Brand"))
+    fields = ["_r.KeyWord", "_r.Product", "_r.url", "_r.img_url", "_r.BaseSize", "_r.source", "_r.Created"]
+    earlier = (rows.join(sku.select("id", "SKU_ID", "first"), "SKU_ID").filter(F.col("_r") < F.col("first"))
+               .select("id", F.col("_brand").alias("fk_brand_id"), "SKU_ID", *fields, F.col("_r").alias("first")))
+    fresh = absent(rows, sku, "SKU_ID").select(
+        F.col("_brand").alias("fk_brand_id"), "SKU_ID", *fields, F.col("_r").alias("first"), F.col("_r.batch_id").alias("_b"))
+    numbered = dense_rank_ids(fresh, ["_b", "Created", "SKU_ID"], base=_base(sku, id_base))
+    return earlier.unionByName(numbered.select(*earlier.columns))
+
+
+def state_changes(current: DataFrame, winners: DataFrame, sku_ids: DataFrame, values: dict[str, Column],
+                  id_base: Column | int) -> DataFrame:
+    """Price or ratings rows to write: stored ones that a winner changes, and new
+    ones.  ``current`` has the columns ``won`` and ``first``."""
+    newer = F.when(F.col("won").isNull(), F.col("w.Created") >= F.col("updated")).otherwise(F.col("w") > F.col("won"))
+    earlier = F.coalesce(F.col("f") < F.col("first"), F.lit(False))
+
+    def pick(condition: Column, new: Column, old: str) -> Column:
+        return F.when(condition, new).otherwise(F.col(old)).alias(old)
+
+    changed = current.join(winners, "SKU_ID").filter(newer | earlier).select(
+        "id", "SKU_ID", *[pick(newer, value, name) for name, value in values.items()],
+        pick(earlier, F.col("f.Created"), "created"), pick(newer, F.col("w.Created"), "updated"), "fk_sku_id",
+        pick(newer, F.col("w"), "won"), pick(earlier, F.col("f"), "first"))
+    fresh = absent(winners, current, "SKU_ID").join(sku_ids, "SKU_ID", "left").select(
+        "SKU_ID", *[value.alias(name) for name, value in values.items()], F.col("f.Created").alias("created"),
+        F.col("w.Created").alias("updated"), "fk_sku_id", F.col("w").alias("won"), F.col("f").alias("first"),
+        F.col("f.batch_id").alias("_b"))
+    numbered = dense_rank_ids(fresh, ["_b", "created", "SKU_ID"], base=_base(current, id_base))
+    return changed.unionByName(numbered.select(*changed.columns))
+
+
 # ------------------------------------------------------------------ history
 
 def new_history(listings: DataFrame, history: DataFrame, sku_after: DataFrame,

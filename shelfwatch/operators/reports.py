@@ -12,6 +12,7 @@ price-tile table, which holds at most four rows.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -55,6 +56,15 @@ def run_time(run_ts: _dt.datetime | str | Column) -> Column:
     return F.lit(run_ts).cast("timestamp_ntz")
 
 
+def catalog_version(tables: list[DataFrame], stamp: Column) -> str:
+    """A name for the contents of ``tables`` and a time, the same for rows in any order."""
+    parts = [table.select(F.lit(k).alias("table"), F.xxhash64(*table.columns).cast("decimal(38,0)").alias("row"))
+             for k, table in enumerate(tables)]
+    sums = reduce(DataFrame.union, parts).groupBy("table").agg(F.count("*").alias("rows"), F.sum("row").alias("total"))
+    told = sums.agg(F.array_sort(F.collect_list(F.concat_ws(" ", "table", "rows", "total"))).alias("told"))
+    return "v" + told.select(F.sha2(F.concat_ws(" ", "told", stamp.cast("string")), 256)).first()[0][:32]
+
+
 def market_share(sku: DataFrame, ratings: DataFrame, prices: DataFrame,
                  run_ts: _dt.datetime | str | Column) -> DataFrame:
     """Each SKU's percentage of its keyword's revenue index (review count x

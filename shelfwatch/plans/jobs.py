@@ -14,6 +14,7 @@ import datetime as _dt
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfwatch.functions import (
     couple_rating_nulls,
@@ -232,17 +233,23 @@ def market_share_job(spark: SparkSession, d: str,
                      report_table: str | None = None) -> DataFrame:
     """Each SKU's share of its keyword's revenue index over the stored
     catalog.  The run is appended to the Parquet report table
-    ``report_table`` (a new one below the scratch folder by default), unless
-    it holds a run of that time already, and returned as read back from it."""
+    ``report_table`` (a new one below the scratch folder by default), unless it
+    holds a run of that time over the same catalog already, and returned as read
+    back from it."""
     stamp = reports.run_time(catalog_run_time(spark, d) if run_ts is None else run_ts)
-    run = reports.market_share(_t(spark, d, "sku_catalog"), _t(spark, d, "sku_ratings"),
-                               _t(spark, d, "sku_prices"), stamp)
+    catalog = [_t(spark, d, name) for name in ("sku_catalog", "sku_ratings", "sku_prices")]
+    version = reports.catalog_version(catalog, stamp)
     target = report_table or fresh_dir(spark, "market_share")
-    append_table(run.limit(0), target)
-    stored = spark.read.schema(MARKET_SHARE).parquet(target).filter(F.col("Created") == stamp)
-    if stored.isEmpty():
-        append_table(run, target)
-    return spark.read.schema(MARKET_SHARE).parquet(target).filter(F.col("Created") == stamp)
+    run = reports.market_share(*catalog, stamp).withColumn("version", F.lit(version))
+    run.limit(0).write.mode("append").partitionBy("version").parquet(target)
+    schema = T.StructType([*MARKET_SHARE.fields, T.StructField("version", T.StringType())])
+
+    def stored() -> DataFrame:
+        return spark.read.schema(schema).parquet(target).filter(F.col("version") == version).drop("version")
+
+    if stored().isEmpty():
+        run.write.mode("append").partitionBy("version").parquet(target)
+    return stored()
 
 
 def keyword_total_revenue_job(spark: SparkSession, d: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.operators import extract, reports
 from shelfwatch.plans import jobs
-from shelfwatch.plans.catalog_load import load_raw
+from shelfwatch.plans.catalog_load import load_raw, read_catalog
 from shelfwatch.schemas import RAW_LISTINGS, RESULT_PAGES
 from shelfwatch.session import fresh_dir
 from shelfwatch.sources.catalog_store import CatalogStore, empty_catalog
@@ -85,6 +85,45 @@ def test_wider_reload_is_refused_and_late_lower_batch_is_kept(spark):
     assert store.read().history.count() == len(ROWS) - 1
 
 
+def _values(catalog):
+    """The catalog view without ids, which follow the order of loads."""
+    view = catalog.view()
+    return _rows(view.toDF(*[f"c{k}" for k in range(len(view.columns))]).drop("c0", "c2"))
+
+
+def test_parts_of_deliveries_in_any_order_give_the_same_values(spark):
+    # Made-up rows of one SKU, delivery and time at two prices, and an older name that arrives late.
+    tied = [(4, "Coffee", "Alba", "A1", "Ground", "9,00 €", "12", "4.6/5", "2024-04-15 08:00:00"),
+            (4, "Coffee", "Alba", "A1", "Ground", "5,00 €", None, None, "2024-04-15 08:00:00"),
+            (4, "Tea", "Dora", "D1", "Leaves", "2,00 €", "1", "3/5", "2024-04-15 08:00:00"),
+            (4, "Herbs", "Dora", "D1", "Loose leaves", "2,00 €", "1", "3/5", "2024-04-14 08:00:00")]
+    rows = [*ROWS, *tied]
+    parts = [[r for r in rows if r[0] < 3], rows[6:9], rows[9:11], rows[11:]]
+    want = _values(load_raw(empty_catalog(spark), _raw(spark, rows)))
+    store = CatalogStore(spark, fresh_dir(spark, "order"), fan=3)
+    for k in (3, 1, 2, 0):
+        store.load_raw(_raw(spark, parts[k]), key=f"part {k}")
+    assert _values(store.read()) == want
+
+
+def test_loads_write_changed_rows_only_and_runs_are_merged(spark):
+    store = CatalogStore(spark, fresh_dir(spark, "runs"), fan=2)
+    later = [(b, "Coffee", "Brio", "B1", "Pods", f"{b},00 €", "5", "4/5", f"2024-05-0{b} 08:00:00") for b in (4, 5, 6)]
+    store.load_raw(_raw(spark, ROWS))
+    whole = store.read().prices.count()
+    for row in later:
+        store.load_raw(_raw(spark, [row]))
+        own = store._record(store.last_committed())["own"]
+        assert spark.read.parquet(store._path("sku_prices", own)).select("SKU_ID").collect() == [("B1",)]
+    assert [run["loads"] for run in store._record(4)["runs"]] == [4]
+    assert [run["loads"] for run in store._record(3)["runs"]] == [2, 1]
+    assert store.read().prices.count() == whole
+    for before, price in ((2, 375), (3, 400), (4, 500), (None, 600)):
+        assert [r.Price for r in store.read(before).prices.filter("SKU_ID = 'B1'").collect()] == [price]
+    assert _rows(store.read().view()) == _rows(load_raw(empty_catalog(spark), _raw(spark, [*ROWS, *later])).view())
+    assert store.loads().count() == 4
+
+
 def test_empty_load_keeps_its_side_tables(spark):
     store = CatalogStore(spark, fresh_dir(spark, "empty"))
     store.load_raw(_raw(spark, []), side_tables={"page_flags": spark.range(3)})
@@ -121,6 +160,19 @@ def test_market_share_run_is_stored_once(spark):
     assert again.count() == first == again.select("SKU_ID", "Price").distinct().count()
 
 
+def test_a_changed_catalog_gives_a_new_market_share_run(spark):
+    folder, table, changed = data_dir("sf0.001"), fresh_dir(spark, "report"), fresh_dir(spark, "changed")
+    old = jobs.market_share_job(spark, folder, report_table=table)
+    for name, rows in read_catalog(spark, folder).tables().items():
+        if name == "sku_prices":
+            rows = rows.withColumn("Price", F.col("Price") * 2)
+        rows.write.parquet(f"{changed}/{name}.parquet")
+    new = jobs.market_share_job(spark, changed, report_table=table)
+    total = F.sum("Price")
+    assert new.agg(total).first()[0] == 2 * old.agg(total).first()[0]
+    assert spark.read.parquet(table).count() == old.count() + new.count()
+
+
 def test_stream_survives_restart_and_replay(spark):
     base = fresh_dir(spark, "stream")
     landing, checkpoint = f"{base}/landing", f"{base}/checkpoint"
