@@ -116,15 +116,9 @@ def price_quartile(listings: DataFrame, tile_by: tuple[str, ...] = ("Product", "
     return listings.withColumn("Partition", F.ntile(4).over(w))
 
 
-def _tile_bands(listings: DataFrame, tile_by: tuple[str, ...], stats_by: tuple[str, ...]) -> DataFrame:
-    """One row per ``stats_by`` values and tile number with the band that
-    :func:`price_bands` gives its rows, and its lowest and highest price."""
-    if set(stats_by) <= set(tile_by):
-        # Rows of equal price can trade places without changing a band, so only the price is sorted.
-        narrow = listings.select(*tile_by, "Price")
-        tiled = narrow.withColumn("Partition", F.ntile(4).over(Window.partitionBy(*tile_by).orderBy("Price")))
-    else:
-        tiled = price_quartile(listings, tile_by)
+def _tile_bands(tiled: DataFrame, stats_by: tuple[str, ...]) -> DataFrame:
+    """One row per ``stats_by`` values and tile number of ``tiled`` with the band
+    that :func:`price_bands` gives its rows, and its lowest and highest price."""
     tiles = (tiled.groupBy(*stats_by, "Partition")
              .agg(F.min("Price").alias("MinPrice"), F.max("Price").alias("MaxPrice"),
                   F.count(F.lit(1)).alias("TotalProductsInRange"),
@@ -149,9 +143,11 @@ def price_bands(listings: DataFrame, tile_by: tuple[str, ...] = ("Product", "Cre
     band is computed per those columns and tile, and the average is that
     tile's own mean.
     """
-    tiles = _tile_bands(listings, tile_by, stats_by)
+    # Both sides order whole listings, so that they share one scan and one shuffle.
+    tiled = price_quartile(listings, tile_by)
+    tiles = _tile_bands(tiled, stats_by)
     # Without stats_by there are at most four tiles.
-    joined = price_quartile(listings, tile_by).join(tiles if stats_by else F.broadcast(tiles), [*stats_by, "Partition"])
+    joined = tiled.join(tiles if stats_by else F.broadcast(tiles), [*stats_by, "Partition"])
     return joined.select(*listings.columns, "Partition", "PriceRange", "TotalProductsInRange", "AveragePriceInRange")
 
 
@@ -164,7 +160,10 @@ def band_stats(listings: DataFrame) -> DataFrame:
     """Per tile number of :func:`price_bands` (quartiles within product and
     snapshot): lowest and highest price, label, row count and the pooled
     average over equal labels.  At most four rows."""
-    return _tile_bands(listings, ("Product", "Created"), ()).select(
+    # Rows of equal price can trade places without changing a band, so only the price is sorted.
+    tile = F.ntile(4).over(Window.partitionBy("Product", "Created").orderBy("Price"))
+    tiled = listings.select("Product", "Created", "Price", tile.alias("Partition"))
+    return _tile_bands(tiled, ()).select(
         "Partition", "MinPrice", "MaxPrice", "PriceRange", "TotalProductsInRange", "AveragePriceInRange")
 
 
@@ -190,6 +189,19 @@ def first_row_per_brand(listings: DataFrame) -> DataFrame:
 
 # -------------------------------------------------------- price statistics
 
+def with_running_count(counts: DataFrame, group_cols: list[str], value: str = "Price") -> DataFrame:
+    """``counts`` of values (``_n``) with the rows up to each value (``_upto``) and in its group (``_all``)."""
+    group = Window.partitionBy(*group_cols)
+    upto = F.sum("_n").over(group.orderBy(value).rowsBetween(Window.unboundedPreceding, 0))
+    return counts.withColumn("_upto", upto).withColumn("_all", F.sum("_n").over(group))
+
+
+def holds_lower_median() -> Column:
+    """Whether the lower median is among the rows of a value, by its running count."""
+    middle = F.floor((F.col("_all") - 1) / 2) + 1
+    return (F.col("_upto") >= middle) & (F.col("_upto") - F.col("_n") < middle)
+
+
 def lower_median(df: DataFrame, group_cols: list[str], value: str, alias: str) -> DataFrame:
     """Exact lower median of an int column per group.
 
@@ -198,12 +210,7 @@ def lower_median(df: DataFrame, group_cols: list[str], value: str, alias: str) -
     rows, and a group holding a large share of the data stays one histogram.
     """
     hist = df.groupBy(*group_cols, value).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(*group_cols).orderBy(value)
-    whole = Window.partitionBy(*group_cols)
-    ranked = (hist.withColumn("_cum", F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-              .withColumn("_total", F.sum("_n").over(whole)))
-    target = F.floor((F.col("_total") - 1) / 2) + 1
-    return (ranked.filter((F.col("_cum") >= target) & (F.col("_cum") - F.col("_n") < target))
+    return (with_running_count(hist, group_cols, value).filter(holds_lower_median())
             .select(*group_cols, F.col(value).alias(alias)))
 
 
@@ -211,14 +218,16 @@ def keyword_month_price_stats(listings: DataFrame) -> DataFrame:
     """Exact price statistics per (KeyWord, YearMonth): listings, distinct
     SKUs, min, max, mean and lower median price."""
     keys = ["KeyWord", "YearMonth"]
-    stats = listings.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("listings"),
-        F.count_distinct("SKU_ID").alias("skus"),
-        F.min("Price").alias("min_price"),
-        F.max("Price").alias("max_price"),
-        (F.sum(F.col("Price").cast("bigint")).cast("double") / F.count(F.lit(1))).alias("avg_price"))
-    return stats.join(lower_median(listings, keys, "Price", "median_price"), keys)
-
+    # The listings are read once and counted by SKU and price; a SKU counts with its lowest price.
+    cells = listings.groupBy(*keys, "SKU_ID", "Price").agg(F.count(F.lit(1)).alias("_n"))
+    lowest = F.min("Price").over(Window.partitionBy(*keys, "SKU_ID"))
+    prices = (cells.withColumn("_sku", (F.col("Price") == lowest).cast("bigint"))
+              .groupBy(*keys, "Price").agg(F.sum("_n").alias("_n"), F.sum("_sku").alias("_skus")))
+    return with_running_count(prices, keys).groupBy(*keys).agg(
+        F.sum("_n").alias("listings"), F.sum("_skus").alias("skus"),
+        F.min("Price").alias("min_price"), F.max("Price").alias("max_price"),
+        (F.sum(F.col("Price") * F.col("_n")).cast("double") / F.sum("_n")).alias("avg_price"),
+        F.max(F.when(holds_lower_median(), F.col("Price"))).alias("median_price"))
 
 
 def brand_price_position(listings: DataFrame) -> DataFrame:

@@ -62,3 +62,11 @@ def test_listings_are_grouped_before_they_meet_stored_keys(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
     join, shuffle, partial = (plan.index(x) for x in ("SortMergeJoin", "Exchange", "partial_min"))
     assert join < shuffle < partial and "LeftAnti" not in plan
+
+
+@pytest.mark.parametrize("job", [jobs.price_bands_job, jobs.price_bands_by_keyword_job, jobs.keyword_month_price_stats_job])
+def test_listings_are_read_once(spark, job):
+    result = job(spark, data_dir("sf0.001"))
+    result.collect()
+    final = result._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert final.count("Scan parquet") == 1
