@@ -22,7 +22,8 @@ LISTED = (
     ("net", "/fr/", "block"),
 )
 MIN_SUPPORT = 0.01
-MIN_CONFIDENCE = 0.6
+#: Well above the share of blocked pages among those with a listed rule, which is over a half.
+MIN_CONFIDENCE = 0.9
 BLOCK = "verdict:block"
 
 
@@ -60,11 +61,11 @@ def mined_rules(labelled: DataFrame, support: float = MIN_SUPPORT, confidence: f
     """``(rule_id, parts)``: parts of a URL that come with the label "block".
 
     ``labelled`` has ``parts`` and ``blocked``, which is true, false or, without
-    a label, null.  At least ``confidence`` of all rows with the parts are
-    blocked.  Each rule holds for at least ``support`` of all rows, so the
-    number of rules doesn't grow with the rows.
+    a label, null; rows without one don't count.  At least ``confidence`` of the
+    labelled rows with the parts are blocked.  Each rule holds for at least
+    ``support`` of the labelled rows, so the number of rules doesn't grow with them.
     """
-    items = labelled.select(F.when(F.col("blocked"), F.array_append("parts", F.lit(BLOCK))).otherwise(F.col("parts")).alias("items"))
+    items = labelled.filter("blocked is not null").select(F.when(F.col("blocked"), F.array_append("parts", F.lit(BLOCK))).otherwise(F.col("parts")).alias("items"))
     found = FPGrowth(minSupport=support, minConfidence=confidence).fit(items).associationRules
     return (found.filter(F.col("consequent")[0] == BLOCK)
             .select(F.xxhash64(F.array_sort("antecedent")).alias("rule_id"), F.col("antecedent").alias("parts")))

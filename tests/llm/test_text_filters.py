@@ -203,3 +203,13 @@ def test_toxicity_scores_every_row_and_learns_from_a_bounded_part(spark, documen
     asked = documents([(None, "a grumbletoad"), (1, "meadow"), (1, "meadow"), (2, None)]).withColumn("score", F.lit("x"))
     found = toxicity.score_toxicity(asked, model).collect()
     assert sorted((r.doc_id or 0, r.score >= 0.5) for r in found) == [(0, True), (1, False), (1, False), (2, False)]
+
+
+def test_pages_without_a_label_change_no_mined_rule(spark):
+    rows = [(["host:shop", "path:es"], True)] * 6 + [(["host:shop", "path:en"], False)] * 6 + [(["path:es", "host:blog"], True)] * 2
+    unknown = [(["host:shop", "path:es"], None)] * 50 + [([], None)]
+    kind = "parts array<string>, blocked boolean"
+    mined = [{frozenset(r.parts) for r in url_rules.mined_rules(spark.createDataFrame(part, kind)).collect()}
+             for part in (rows, rows + unknown)]
+    assert mined[0] == mined[1] and {"path:es"} in mined[0] and {"path:en"} not in mined[0]
+    assert url_rules.judged_urls(spark.createDataFrame([], "page_id long, url string")).count() == 0
