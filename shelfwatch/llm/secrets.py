@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,10 @@ RULES = {
     "access": (r"AKIA[A-Z0-9]+", 0, 20),
     "hex": (r"[0-9a-f]{24,}", 0, 24),
 }
-SPANS = "array<struct<start:int,rank:int,end:int,kind:string>>"
+SPAN = "struct<start:int,rank:int,end:int,kind:string>"
+SPANS = f"array<{SPAN}>"
+#: Values that a walk over a text gathers in one array; each one added copies the array.
+PORTION = 256
 LEDGER = f"blob string, spans {SPANS}, rules string"
 
 
@@ -32,23 +36,53 @@ def rules_version(rules: dict[str, tuple[str, int, int]]) -> str:
     return hashlib.sha256(json.dumps(list(rules.items())).encode()).hexdigest()[:16]
 
 
+def _named(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _portions(items: Column) -> Column:
+    last = F.floor((F.size(items) - 1) / PORTION).cast("int")
+    return F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0))),
+                       lambda k: F.slice(items, k * PORTION + 1, F.lit(PORTION)))
+
+
+def _walked(items: Column, kind: str, step: Callable[[Column, Column], tuple[Column, Column, Column]]) -> Column:
+    """The values of type ``kind`` found on a walk over ``items``.
+
+    ``step(at, item)`` gives the next position, whether a value is found and the
+    value.  Each portion fills an array of its own, so time grows with the items
+    and not with their square.
+    """
+    none = F.expr(f"cast(array() as array<{kind}>)")
+
+    def over_item(done: Column, item: Column) -> Column:
+        at, hit, value = step(done["at"], item)
+        return F.struct(at.alias("at"),
+                        F.when(hit, F.array_append(done["found"], value)).otherwise(done["found"]).alias("found"))
+
+    def over_portion(done: Column, portion: Column) -> Column:
+        begin = F.struct(F.element_at(done, -1)["at"].alias("at"), none.alias("found"))
+        return F.array_append(done, F.aggregate(portion, begin, over_item))
+
+    begin = F.array(F.struct(F.lit(0).alias("at"), none.alias("found")))
+    return F.flatten(F.aggregate(_named(items, _portions), begin, over_portion, lambda done: done["found"]))
+
+
 def _spans_of(text: Column, rank: int, kind: str, pattern: str, group: int, least: int) -> Column:
     # What lies between the matches, and the matches, add up to the text.
     gaps, hits = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     secrets = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else hits
     steps = F.arrays_zip(F.transform(gaps, F.length).alias("gap"), F.transform(hits, F.length).alias("hit"),
                          F.transform(secrets, F.length).alias("secret"))
-    none = F.expr(f"cast(array() as {SPANS})")
 
-    def step(done: Column, x: Column) -> Column:
-        start = done["at"] + x["gap"]
+    def step(at: Column, x: Column) -> tuple[Column, Column, Column]:
+        start = at + x["gap"]
         end = start + F.coalesce(x["hit"], F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"))
-        return F.struct(end.alias("at"), F.when(x["secret"] >= least, F.array_append(done["spans"], span))
-                        .otherwise(done["spans"]).alias("spans"))
+        return end, x["secret"] >= least, F.struct(
+            start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"))
 
-    found = F.aggregate(steps, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda done: done["spans"])
-    return F.when(text.rlike(pattern), found).otherwise(none)
+    return F.when(text.rlike(pattern), _walked(steps, SPAN, step)).otherwise(F.expr(f"cast(array() as {SPANS})"))
 
 
 def found_spans(text: Column, rules: dict[str, tuple[str, int, int]]) -> Column:
@@ -91,15 +125,20 @@ def written(spans: Column) -> Column:
 
 def redacted(text: Column, spans: Column, mark: str = "[secret]") -> Column:
     """``text`` with every span replaced by ``mark``; overlapping spans get one."""
-    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-
-    def step(done: Column, s: Column) -> Column:
-        kept = F.substring(text, done["at"] + 1, s["start"] - done["at"])
-        return (F.when(s["start"] >= done["at"], F.struct(s["end"].alias("at"), F.concat(done["out"], kept, F.lit(mark)).alias("out")))
-                .otherwise(F.struct(F.greatest(done["at"], s["end"]).alias("at"), done["out"].alias("out"))))
-
-    return F.aggregate(spans, begin, step, lambda done: F.concat(
-        done["out"], F.substring(text, done["at"] + 1, F.length(text))))
+    def step(at: Column, s: Column) -> tuple[Column, Column, Column]:
+        return F.greatest(at, s["end"]), s["start"] >= at, F.struct(at.alias("start"), s["start"].alias("end"))
+
+    def cut(pieces: Column) -> Column:
+        # Finding a place in a string means counting from its start, so pieces are cut from a short part of the text.
+        start = pieces[0]["start"]
+        part = F.substring(text, start + 1, F.element_at(pieces, -1)["end"] - start)
+        return _named(part, lambda part: F.array_join(F.transform(pieces, lambda p: F.substring(
+            part, p["start"] - start + 1, p["end"] - p["start"])), mark))
+
+    ends = F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end")))
+    close = F.struct(F.length(text).alias("start"), F.length(text).alias("end"))
+    kept = _walked(F.array_append(ends, close), "struct<start:int,end:int>", step)
+    return F.array_join(F.transform(_named(kept, _portions), cut), mark)
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:

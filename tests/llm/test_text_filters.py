@@ -213,3 +213,41 @@ def test_pages_without_a_label_change_no_mined_rule(spark):
              for part in (rows, rows + unknown)]
     assert mined[0] == mined[1] and {"path:es"} in mined[0] and {"path:en"} not in mined[0]
     assert url_rules.judged_urls(spark.createDataFrame([], "page_id long, url string")).count() == 0
+
+
+def _plain_secrets(text):
+    found = []
+    for rank, (kind, (pattern, group, least)) in enumerate(secrets.RULES.items()):
+        found += [(m.start(), rank, m.end(), kind) for m in re.finditer(pattern, text, re.A) if len(m[group]) >= least]
+    return sorted(found)
+
+
+def test_secrets_equal_those_of_a_plain_search(spark):
+    # Made-up credentials between letters beyond 16 bits, some too short or overlapping.
+    made = random.Random(5)
+    parts = ["token=abcdef", "secret : 'a1b2'", 'API_KEY="Zz9/+=.-_x"', "AKIA" + "Q7" * 8, "AKIA12", "0123456789abcdef" * 2,
+             "password=" + "ab12" * 7, "passwd:AKIA" + "B2" * 9, "ſecret=abcdefgh", "𝒳é", "\n", " ", "plain words"]
+    texts = ["".join(made.choices(parts, k=made.randrange(900))) for _ in range(40)] + ["", "token=", "token=abcdef"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    found = rows.withColumn("spans", secrets.found_spans(F.col("text"), secrets.RULES)).withColumn(
+        "clean", secrets.redacted(F.col("text"), F.col("spans"), "#")).collect()
+    for row in found:
+        want = _plain_secrets(row.text)
+        assert [tuple(s) for s in row.spans] == want
+        clean, at = [], 0
+        for start, _, end, _ in want:
+            if start >= at:
+                clean += [row.text[at:start], "#"]
+            at = max(at, end)
+        assert row.clean == "".join(clean) + row.text[at:]
+
+
+def test_a_text_with_very_many_secrets(spark):
+    # Made-up credentials.
+    count = 100_000
+    text = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(count)), lambda k: F.concat(F.lit("token=abcdef"), k)), " ")
+    row = (spark.range(1).select(text.alias("text"))
+           .withColumn("spans", secrets.found_spans(F.col("text"), secrets.RULES))
+           .select(F.size("spans").alias("n"), secrets.redacted(F.col("text"), F.col("spans"), "#").alias("clean")).first())
+    assert row.n == count
+    assert row.clean == " ".join("#" * count)
