@@ -23,7 +23,7 @@ MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|iframe|svg|title)\b"
     r"(?:(?<=svg)[^>]*/>|[^>]*>.*?(?:</\1\s*>|\Z))"
     r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+|[^>]*)>|<[!?][^>]*>""", re.S | re.I)
-ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden)\b\s*=?\s*["']?([^"'>]*)""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 #: Elements that don't end a block.
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small "
                    "span strike strong sub sup time tt u var wbr".split())
@@ -35,6 +35,10 @@ SIDE_NAMES = frozenset("ad ads advert advertisement alert banner breadcrumb brea
                        "consent contentinfo cookie cookies disqus footer login menu modal nav navbar navigation newsletter "
                        "notice pagination popup promo recommended related search share sidebar social sponsor sponsored "
                        "subscribe widget".split())
+#: Words that say where or how an element stands, not what it holds.
+LAYOUT_NAMES = frozenset("area bar block body bottom box button column container content first footer form group header "
+                         "inner item items js last left link links list main outer page panel post posts right row section "
+                         "signup site slot sticky text thread title top unit user wrap wrapper".split())
 
 #: words, link density, words before, link density before, words after, link
 #: density after, in an article, in a side element; whether it is main text.
@@ -65,7 +69,18 @@ class Block:
     words: int
     link_words: int
     in_article: bool
-    in_side: bool
+    #: How many elements beside the article hold it, one in another.
+    beside: int
+
+
+def _holds_side(attributes: dict[str, str]) -> bool:
+    """Whether a class, id or role names an element beside the article.
+
+    A name counts as a whole: ``share-bar`` and ``cookie_box`` do, ``share-prices`` doesn't.
+    """
+    names = " ".join(attributes.get(key, "") for key in ("class", "id", "role")).lower().split()
+    parts = [set(re.split(r"[-_\d]+", name)) - {""} for name in names]
+    return "hidden" in attributes or any(p & SIDE_NAMES and p <= SIDE_NAMES | LAYOUT_NAMES for p in parts)
 
 
 def blocks(html: str) -> list[Block]:
@@ -73,7 +88,7 @@ def blocks(html: str) -> list[Block]:
     found: list[Block] = []
     parts: list[str] = []
     linked: list[str] = []
-    open_elements: list[tuple[str, bool, bool]] = [("", False, False)]
+    open_elements: list[tuple[str, bool, int]] = [("", False, 0)]
     links = 0
 
     def end_block() -> None:
@@ -112,22 +127,27 @@ def blocks(html: str) -> list[Block]:
             if open_elements[-1][0] == "p" or open_elements[-1][0] == name != "div":
                 if name not in ("section", "article", "ul", "ol", "table", "blockquote") or open_elements[-1][0] == "p":
                     open_elements.pop()
-            _, in_article, in_side = open_elements[-1]
-            names = {w for key, value in ATTRIBUTE.findall(tag[4] or "")
-                     for w in re.split(r"[^a-z]+", value.lower() if key.lower() != "hidden" else "popup")}
+            _, in_article, around = open_elements[-1]
+            attributes = {key.lower(): a or b or c for key, a, b, c in reversed(ATTRIBUTE.findall(tag[4] or ""))}
             page = name in ("html", "head", "body") or name in ARTICLE
-            beside = name in SIDE or name == "header" and not in_article or not page and bool(names & SIDE_NAMES)
-            open_elements.append((name, in_article or name in ARTICLE or "main" in names, in_side or beside))
+            beside = name in SIDE or name == "header" and not in_article or not page and _holds_side(attributes)
+            main = name in ARTICLE or "main" in (attributes.get("role", "").lower(), attributes.get("id", "").lower())
+            open_elements.append((name, in_article or main, around + beside))
     parts.append(html[at:])
     end_block()
     return found
 
 
 def features(page: list[Block]) -> np.ndarray:
-    """One row for each block, as in :data:`LABELLED`."""
+    """One row for each block, as in :data:`LABELLED`.
+
+    An element that holds the whole page, such as a form around all of it, says
+    nothing about its parts: only side elements within it count.
+    """
+    whole = min((b.beside for b in page), default=0)
     own = np.array([(b.words, min(1.0, b.link_words / b.words)) for b in page], float).reshape(-1, 2)
     around = np.vstack([np.zeros((1, 2)), own, np.zeros((1, 2))])
-    places = np.array([(b.in_article, b.in_side) for b in page], float).reshape(-1, 2)
+    places = np.array([(b.in_article, b.beside > whole) for b in page], float).reshape(-1, 2)
     return np.hstack([own, around[:-2], around[2:], places])
 
 

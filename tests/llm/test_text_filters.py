@@ -251,3 +251,38 @@ def test_a_text_with_very_many_secrets(spark):
            .select(F.size("spans").alias("n"), secrets.redacted(F.col("text"), F.col("spans"), "#").alias("clean")).first())
     assert row.n == count
     assert row.clean == " ".join("#" * count)
+
+
+def _page_texts(spark, pages):
+    rows = [(k, "http://a.example/", html) for k, html in enumerate(pages)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    return [r.text for r in page_text.extract_pages(table).sort("page_id").collect()]
+
+
+def test_attributes_count_by_name_and_class_names_as_a_whole(spark):
+    kept = ['<div style="overflow:hidden">', '<div aria-hidden="false">', '<div data-id="comment">',
+            '<p title="my id: search">', '<section class="share-prices">', "<div class='article-ad-free'>"]
+    dropped = ["<div hidden>", '<div class="wide share-bar">', "<div class=comment>", '<ul id="comments__list2">',
+               '<div role="navigation">']
+    pages = [f"<body><article><h1>Head</h1>{tag}some more words</article></body>" for tag in kept + dropped]
+    assert _page_texts(spark, pages) == ["Head\nsome more words"] * len(kept) + ["Head"] * len(dropped)
+
+
+def test_words_and_links_decide_where_structure_says_nothing(spark):
+    def words(name, count):
+        return " ".join(f"{name}{k}" for k in range(count))
+    parts = ["<a href=1>Home</a>", "<a href=2>News</a>", "<a href=3>About us</a>", "A head line", words("a", 50), words("b", 9),
+             words("c", 60) + " <a href=4>source</a>", "<a href=5>More news</a>", "<a href=6>Terms</a>", "Copyright"]
+    flat = "".join(f"<div>{part}</div>" for part in parts)
+    want = "\n".join(["A head line", words("a", 50), words("b", 9), words("c", 60) + " source"])
+    around = f"<body><form action=search>{flat}<footer>Imprint</footer></form></body>"
+    assert _page_texts(spark, [f"<body>{flat}</body>", around]) == [want, want]
+
+
+def test_pages_repeated_missing_and_with_other_columns(spark):
+    schema = "page_id long, url string, html string, text string, n_chars string"
+    page = (1, "u", "<article>a &amp;\n b</article>", "other", "x")
+    rows = [page, page, (None, None, None, None, None), (2, "v", "", "t", "y")]
+    found = page_text.extract_pages(spark.createDataFrame(rows, schema)).collect()
+    assert sorted((r.page_id or 0, r.text, r.n_chars) for r in found) == [(0, "", 0), (1, "a & b", 5), (1, "a & b", 5), (2, "", 0)]
+    assert page_text.extract_pages(spark.createDataFrame([], schema)).count() == 0
