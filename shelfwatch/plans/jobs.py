@@ -26,6 +26,7 @@ from shelfwatch.functions import (
 )
 from shelfwatch.operators import catalog as cat
 from shelfwatch.operators import (
+    captures,
     extract,
     history,
     integrity,
@@ -36,12 +37,14 @@ from shelfwatch.operators import (
     promotions,
     repair,
     reports,
+    share_history,
+    titles,
 )
 from shelfwatch.plans.catalog_load import read_catalog
 from shelfwatch.schemas import MARKET_SHARE
 from shelfwatch.session import fresh_dir
 from shelfwatch.sources.catalog_store import CatalogStore
-from shelfwatch.sources.files import append_table, read_catalog_table
+from shelfwatch.sources.files import append_table, read_catalog_table, saved
 from shelfwatch.sources.tables import ingest_raw_records, read_table, table_path
 from shelfwatch.streaming import catalog_stream
 
@@ -402,6 +405,16 @@ def dedupe_page_captures_job(spark: SparkSession, d: str) -> DataFrame:
     return extract.dedupe_page_captures(_pages(spark, d))
 
 
+def capture_coverage_job(spark: SparkSession, d: str) -> DataFrame:
+    """Brands that each keyword offers, with how often and how completely they were captured."""
+    return captures.capture_coverage(_pages(spark, d))
+
+
+def availability_gaps_job(spark: SparkSession, d: str, misses: int = captures.MISSES) -> DataFrame:
+    """Times when a product was missing from ``misses`` or more captures of its brand in a row."""
+    return captures.availability_gaps(_listings(spark, d), misses)
+
+
 # ------------------------------------------------------------------ history
 
 def _history(spark: SparkSession, d: str) -> DataFrame:
@@ -485,6 +498,34 @@ def promotion_periods_job(spark: SparkSession, d: str, max_days: int = promotion
     return promotions.promotion_periods(_history(spark, d), max_days)
 
 
+def promotion_effect_job(spark: SparkSession, d: str, max_days: int = promotions.MAX_DAYS) -> DataFrame:
+    """Reviews gained during each price cut and in an equally long time before."""
+    return share_history.promotion_effect(_history(spark, d), max_days)
+
+
+def market_share_history_job(spark: SparkSession, d: str) -> DataFrame:
+    """The market share report of every past month, rebuilt from history."""
+    return share_history.market_share_history(_history(spark, d), _t(spark, d, "sku_catalog"))
+
+
+# ---------------------------------------------------------------- products
+
+def sku_versions_job(spark: SparkSession, d: str) -> DataFrame:
+    """Write every name and pack size that a product has had, with the time each
+    was valid, as a new table below the scratch folder; returns that table."""
+    return saved(titles.sku_versions(_t(spark, d, "sku_catalog"), _listings(spark, d)), "sku_versions")
+
+
+def product_families_job(spark: SparkSession, d: str, similarity: float = titles.SIMILARITY) -> DataFrame:
+    """Stored SKUs that are one product in several sizes or under several ids."""
+    return titles.product_families(_t(spark, d, "sku_catalog"), similarity)
+
+
+def misfiled_products_job(spark: SparkSession, d: str) -> DataFrame:
+    """Stored SKUs with the keyword that their title fits best."""
+    return titles.misfiled_products(_t(spark, d, "sku_catalog"))
+
+
 # -------------------------------------------------------- prices and loads
 
 def unit_price_ranking_job(spark: SparkSession, d: str) -> DataFrame:
