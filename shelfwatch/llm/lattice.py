@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.cells import dealt_cells, groups
-from shelfwatch.llm.components import connected_components, smallest_reachable
+from shelfwatch.llm.components import smallest_reachable
 from shelfwatch.llm.tables import corpus_table, saved
+from shelfwatch.operators.components import connected_components
 
 MIN_COSINE = 0.98
 TABLES = 4

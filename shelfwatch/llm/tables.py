@@ -1,21 +1,14 @@
-"""Reading corpus tables and cutting lineage with tables in the shared scratch folder."""
+"""Reading corpus tables and keeping intermediate ones."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwatch.session import fresh_dir
+from shelfwatch.sources.files import saved
+
+__all__ = ["corpus_table", "saved"]
 
 
 def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of a corpus folder (``<folder>/<name>.parquet``)."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
-
-
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` below the session's shared checkpoint folder and read it
-    back: later steps neither recompute it nor depend on any one executor."""
-    spark = df.sparkSession
-    path = fresh_dir(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
