@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 import re
 
+import pyarrow as pa
 import pytest
 from compare import data_dir
 from pages import render_page
 from pyspark.sql import functions as F
 
-from shelfwatch.operators import extract
+from shelfwatch.operators import extract, html_cards
 from shelfwatch.operators.html_cards import page_fields
 from shelfwatch.operators.normalize import normalize_listings
 from shelfwatch.schemas import RESULT_PAGES
@@ -114,6 +116,62 @@ def test_size_needs_the_whole_class_name():
     assert page_fields(html)["cards"][0]["size_text"] is None
 
 
+@pytest.mark.parametrize("bar, complete", [
+    ('<div style="width: 100%;"></div>', True),
+    ('<section><div class="inner"><div style="width: 100%;"></div></div></section>', True),
+    ('<div style="width: 99%;"></div>', False),
+    ('</div><div style="width: 100%;">', False),
+])
+def test_a_full_bar_counts_at_any_depth(bar, complete):
+    assert page_fields(f'<div class="pagination__bar-bg">{bar}</div>')["complete"] is complete
+
+
+def test_a_batch_of_many_pages_is_read_in_portions():
+    pages = [render_page(["A"], [_card(str(k))]) if k % 7 else None for k in range(333)]
+    batch = pa.RecordBatch.from_pydict({"page_id": list(range(333)), "html": pages})
+    parts = list(html_cards.card_pass(iter([batch])))
+    assert max(part.num_rows for part in parts) <= html_cards.PORTION < 333
+    rows = [row for part in parts for row in part.to_pylist()]
+    assert [r["page_id"] for r in rows] == list(range(333))
+    assert [[c["sku_id"] for c in r["cards"]] for r in rows] == [[str(k)] if k % 7 else [] for k in range(333)]
+
+
+def _tree(page):
+    return [(n.tag, n.attrs, n.classes, page.text(n), len(page.descendants(n))) for n in (page.root, *page.elements)]
+
+
+def _read_as_any_markup(html):
+    reader = html_cards._AnyMarkup()
+    reader.feed(html)
+    reader.close()
+    return reader.page.finish()
+
+
+def test_regular_markup_gives_the_elements_of_html_parser():
+    # Made-up markup: pieces in random order, so most elements are nested wrongly or left open.
+    pieces = ["<p>", "</p>", "<div class='a b'>", "</div>", "<li class=item>", "</li>", "<ul>", "</ul>", "<h2>", "<h3 >", "</h2>",
+              "<a href=\"/x?a=1&amp;b=2\" HREF='second'>", "</a>", "<br/>", "<img alt src=\"<i>\">", "<button>", "</button>",
+              "<table>", "<td>", "</table>", "<span\n id=\"1\">", "</SPAN >", "<!-- <b> - -->", "<!DOCTYPE html>", " text ",
+              "2,50&nbsp;&euro;", "&copy", "<script>var t = \"<p></p>\";</script>", "<style>p > a {}</style>", "<b/>", "</b>"]
+    chosen = random.Random(11)
+    for _ in range(2000):
+        html = "".join(chosen.choices(pieces, k=25))
+        regular = html_cards._parse_regular(html, {})
+        assert regular is not None
+        assert _tree(regular) == _tree(_read_as_any_markup(html)), html
+
+
+@pytest.mark.parametrize("html", ["<p", "<p a='1'b>", "a < b", "<?x?><p>", "</ p>", "<script>1", "<!-->x<p>-->", "<a b=c/d>e"])
+def test_irregular_markup_is_read_by_html_parser(html):
+    assert html_cards._parse_regular(html, {}) is None
+    assert _tree(html_cards.parse(html)) == _tree(_read_as_any_markup(html))
+
+
+def test_stored_pages_are_regular(spark):
+    pages = read_table(spark, data_dir("sf0.001"), "result_pages").filter("html is not null").select("html").collect()
+    assert all(html_cards._parse_regular(p.html, {}) is not None for p in pages)
+
+
 def test_pages_without_cards_or_html(spark):
     pages = _pages(spark, [
         (1, "riz", 3, dt.datetime(2026, 5, 1, 6), render_page(["A", "B"], [])),
