@@ -161,6 +161,14 @@ def test_regular_markup_gives_the_elements_of_html_parser():
         assert _tree(regular) == _tree(_read_as_any_markup(html)), html
 
 
+def test_known_tags_are_not_matched_again(monkeypatch):
+    tags = {}
+    html = "<ul><li class='product-grid-item'><article id=\"7\"><p>2 &gt; 1</p></article></li></ul>"
+    first = _tree(html_cards.parse(html, tags))
+    monkeypatch.setattr(html_cards, "_MARKUP", None)
+    assert _tree(html_cards.parse(html, tags)) == first
+
+
 @pytest.mark.parametrize("html", ["<p", "<p a='1'b>", "a < b", "<?x?><p>", "</ p>", "<script>1", "<!-->x<p>-->", "<a b=c/d>e"])
 def test_irregular_markup_is_read_by_html_parser(html):
     assert html_cards._parse_regular(html, {}) is None
