@@ -7,7 +7,9 @@ from compare import data_dir
 from pyspark.sql import functions as F
 
 from shelfwatch.operators.keys import absent
+from shelfwatch.operators.normalize import type_records
 from shelfwatch.plans import jobs
+from shelfwatch.sources.tables import read_table
 
 PYTHON_NODES = ("PythonUDF", "ArrowEvalPython", "BatchEvalPython", "MapInArrow", "MapInPandas",
                 "FlatMapGroupsInPandas")
@@ -32,6 +34,12 @@ def test_extraction_runs_python_once_per_page(spark):
     assert plan.count("MapInArrow") == 1
 
 
+def test_typing_parses_each_text_once(spark):
+    typed = type_records(read_table(spark, data_dir("sf0.001"), "raw_listings"), keep_raw=True)
+    plan = typed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("[01]\\d|2[0-3]") == 1 and plan.count("[^0-9]") == 1
+
+
 def test_history_scans_are_pruned_and_filtered(spark):
     plan = _plan(jobs.price_change_events_job(spark, data_dir("sf0.001")))
     assert "ReadSchema: struct<id:bigint,SKU_ID:string,historical_price:int,created:timestamp_ntz>" in plan
