@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 import re
+import weakref
 
 import pyarrow as pa
 import pytest
@@ -136,6 +137,19 @@ def test_a_batch_of_many_pages_is_read_in_portions():
     assert [[c["sku_id"] for c in r["cards"]] for r in rows] == [[str(k)] if k % 7 else [] for k in range(333)]
 
 
+def test_a_batch_is_released_before_the_next_is_read():
+    read = []
+
+    def batches():
+        for k in range(3):
+            made = [pa.RecordBatch.from_pydict({"page_id": [k], "html": [render_page(["A"], [_card(str(k))])]})]
+            read.append(weakref.ref(made[0]))
+            yield made.pop()
+            assert read[k]() is None
+
+    assert sum(part.num_rows for part in html_cards.card_pass(batches())) == len(read) == 3
+
+
 def _tree(page):
     return [(n.tag, n.attrs, n.classes, page.text(n), len(page.descendants(n))) for n in (page.root, *page.elements)]
 
