@@ -6,6 +6,7 @@ import datetime as dt
 import random
 import re
 import weakref
+from html import unescape
 
 import pyarrow as pa
 import pytest
@@ -183,6 +184,15 @@ def test_known_tags_are_not_matched_again(monkeypatch):
     assert _tree(html_cards.parse(html, tags)) == first
 
 
+def test_only_texts_with_references_are_decoded(monkeypatch):
+    decoded = []
+    monkeypatch.setattr(html_cards, "unescape", lambda text: decoded.append(text) or unescape(text))
+    page = html_cards.parse('<p title="a &lt; b" lang=fr>2,50 &euro;</p><p>3 kg</p>')
+    assert decoded == ["a &lt; b", "2,50 &euro;"]
+    assert [page.text(n) for n in page.elements] == ["2,50 €", "3 kg"]
+    assert page.elements[0].attrs == {"title": "a < b", "lang": "fr"}
+
+
 @pytest.mark.parametrize("html", ["<p", "<p a='1'b>", "a < b", "<?x?><p>", "</ p>", "<script>1", "<!-->x<p>-->", "<a b=c/d>e"])
 def test_irregular_markup_is_read_by_html_parser(html):
     assert html_cards._parse_regular(html, {}) is None
