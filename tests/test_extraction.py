@@ -184,6 +184,28 @@ def test_known_tags_are_not_matched_again(monkeypatch):
     assert _tree(html_cards.parse(html, tags)) == first
 
 
+def test_tags_that_differ_in_quoted_values_are_not_matched_again(monkeypatch):
+    page = '<ul><li class="product-grid-item"><article id="{0}" data-offer="{0}"><a href="/{0}">1 kg</a></article></li></ul>'
+    known = {}
+    html_cards.parse(page.format("7"), known)
+    other = page.format("8 &quot;&amp;quot; 9")
+    expected = _tree(_read_as_any_markup(other))
+    monkeypatch.setattr(html_cards, "_MARKUP", None)
+    assert _tree(html_cards.parse(other, known)) == expected
+
+
+def test_known_tags_do_not_change_what_is_read():
+    # Made-up markup: tags alike but for their values, some of which hold markup themselves.
+    pieces = ["<div id=\"{}\">", "</div>", "<a href=\"/{}\" title=\"\">", "</a>", "<p class=\"c{}\">", "</p>", "<img alt=\"{} > <b>\">",
+              "<img alt=\"{}\">", "<!-- {} <p> > -->", "<script id=\"{}\">if (a<b) t = \"</p>&lt;\";</script>", "{} &lt; 9", "<li>", "<h2>"]
+    chosen, known = random.Random(12), {}
+    for k in range(500):
+        html = "".join(chosen.choices(pieces, k=20)).replace("{}", str(k % 40))
+        regular = html_cards._parse_regular(html, known)
+        assert regular is not None
+        assert _tree(regular) == _tree(_read_as_any_markup(html)), html
+
+
 def test_only_texts_with_references_are_decoded(monkeypatch):
     decoded = []
     monkeypatch.setattr(html_cards, "unescape", lambda text: decoded.append(text) or unescape(text))
