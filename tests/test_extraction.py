@@ -226,6 +226,16 @@ def test_stored_pages_are_regular(spark):
     assert all(html_cards._parse_regular(p.html, {}) is not None for p in pages)
 
 
+def test_pages_are_spread_over_several_tasks_for_each_core(spark):
+    cores = spark.sparkContext.defaultParallelism
+    when = dt.datetime(2026, 5, 1, 6)
+    pages = _pages(spark, [(k, "riz", 0, when, render_page(["A"], [_card(str(k))])) for k in range(8 * cores)])
+    parsed = extract.parse_pages(pages.repartition(cores + 1))
+    sizes = parsed.groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) > 2 * cores
+    assert sum(r["count"] for r in sizes) == 8 * cores
+
+
 def test_pages_without_cards_or_html(spark):
     pages = _pages(spark, [
         (1, "riz", 3, dt.datetime(2026, 5, 1, 6), render_page(["A", "B"], [])),
